@@ -49,6 +49,8 @@ CSV_OPTIONS = {
 
 RECORD_COLUMNS = ["entity", "file_path", "record_no", "record_key", "ingestion_date"]
 MALFORMED_COLUMNS = ["file_path", "record_no", "field_count", "expected_fields"]
+# Stored with each quarantined record: its first field and its raw text, for inspection.
+QUARANTINE_COLUMNS = [*MALFORMED_COLUMNS, "record_key", "raw_record"]
 
 
 def csv_schema(entity: Entity) -> T.StructType:
@@ -86,17 +88,21 @@ def reader(spark: SparkSession, entity: Entity, streaming: bool = False):
 
 
 def parsed(df: DataFrame, entity: Entity) -> DataFrame:
-    """Add path, ingestion date, file order and field count to raw parsed records."""
+    """Add the relative path and ingestion date to raw parsed records."""
     path = relative_path(F.col("_metadata.file_path"))
     return df.select(
         *entity.columns,
         F.col(CORRUPT),
         path.alias("file_path"),
         F.regexp_extract(path, LANDING_PATH, 2).alias("ingestion_date"),
-        F.monotonically_increasing_id().alias("__scan_order"),
     )
 
 
+def with_scan_order(df: DataFrame) -> DataFrame:
+    """Tag each record with its position in the scan (a static DataFrame, or one micro-batch)."""
+    return df.withColumn("__scan_order", F.monotonically_increasing_id())
+
+
 def number_records(df: DataFrame, entity: Entity) -> DataFrame:
     """Records numbered from 1 per file in file order; malformed ones flagged with their field count.
 
@@ -105,15 +111,22 @@ def number_records(df: DataFrame, entity: Entity) -> DataFrame:
     w = Window.partitionBy("file_path").orderBy("__scan_order")
     expected = len(entity.columns)
     fields = F.when(F.col(CORRUPT).isNotNull(), field_count(F.col(CORRUPT))).otherwise(F.lit(expected))
+    # A record is malformed when its field count is wrong, or when its first field holds
+    # the NUL character (never valid text).  Reading the first field here also keeps every
+    # plan over these records parsing fields, which Spark requires when the corrupt-record
+    # column is read.
+    malformed = F.col(CORRUPT).isNotNull() | F.coalesce(F.col(entity.key).contains(CSV_NULL_MARKER), F.lit(False))
     return df.select(
         F.lit(entity.name).alias("entity"),
         "file_path",
         F.row_number().over(w).cast("bigint").alias("record_no"),
         "ingestion_date",
         *entity.columns,
-        F.col(CORRUPT).isNotNull().alias("malformed"),
+        F.when(F.col(entity.key) != "", F.col(entity.key)).alias("record_key"),
+        malformed.alias("malformed"),
         fields.cast("bigint").alias("field_count"),
         F.lit(expected).cast("bigint").alias("expected_fields"),
+        F.col(CORRUPT).alias("raw_record"),
     )
 
 
@@ -121,7 +134,7 @@ def read_landing(spark: SparkSession, paths: str | Sequence[str], entity: Entity
     """All records of an entity's landing files (a folder, or a list of files), numbered and checked."""
     ent = ENTITIES[entity] if isinstance(entity, str) else entity
     files = [paths] if isinstance(paths, str) else list(paths)
-    return number_records(parsed(reader(spark, ent).csv(files), ent), ent)
+    return number_records(with_scan_order(parsed(reader(spark, ent).csv(files), ent)), ent)
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -129,8 +142,12 @@ def good_records(records: DataFrame) -> DataFrame:
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
-    """Quarantine rows: records whose field count differs from the header's."""
-    return records.where(F.col("malformed")).select(*MALFORMED_COLUMNS)
+    """Quarantine rows: records whose field count differs from the header's.
+
+    The first field is kept with the raw text; it also keeps the CSV scan parsing fields,
+    which Spark requires of a query that reads the corrupt-record column.
+    """
+    return records.where(F.col("malformed")).select(*QUARANTINE_COLUMNS)
 
 
 def to_bronze_rows(records: DataFrame, entity: Entity, load_id: str) -> DataFrame:
@@ -188,7 +205,10 @@ def loaded_records(bronze: DataFrame, entity: Entity) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    schema = "file_path string, record_no bigint, field_count bigint, expected_fields bigint, _load_id string"
+    schema = (
+        "file_path string, record_no bigint, field_count bigint, expected_fields bigint, "
+        "record_key string, raw_record string, _load_id string"
+    )
     return spark.read.schema(schema).parquet(path).select(*MALFORMED_COLUMNS)
 
 
