@@ -238,3 +238,106 @@ def quality_gate(report: DataFrame) -> DataFrame:
         F.count_if(failed).cast("bigint").alias("checks_failed"),
         F.count_if(failed & ~non_gating).cast("bigint").alias("gating_failures"),
     ).withColumn("passed", F.col("gating_failures") == 0)
+
+
+# DuckDB reference SQL over the raw tables (see stayflow.plans.sql_text).
+_ASSERTION_CTES = (
+    "assert_positive_revenue AS (SELECT booking_id, total_price_usd, booking_status FROM int_bookings_enriched "
+    "WHERE booking_status != 'cancelled' AND total_price_usd <= 0),\n"
+    "assert_checkout_after_checkin AS (SELECT booking_id, check_in, check_out, nights FROM stg_bookings "
+    "WHERE check_out <= check_in),\n"
+    "assert_valid_rating_range AS (SELECT review_id, listing_id, rating, cleanliness, communication, location, "
+    "value FROM stg_reviews WHERE rating NOT BETWEEN 1 AND 5 OR cleanliness NOT BETWEEN 1 AND 5 "
+    "OR communication NOT BETWEEN 1 AND 5 OR location NOT BETWEEN 1 AND 5 OR value NOT BETWEEN 1 AND 5),\n"
+    "assert_no_orphan_bookings AS (SELECT b.booking_id, b.listing_id, b.total_price_usd FROM stg_bookings b "
+    "LEFT JOIN (SELECT DISTINCT listing_id FROM stg_listings) l ON b.listing_id = l.listing_id "
+    "WHERE l.listing_id IS NULL)"
+)
+
+
+def _not_null_selects() -> list[str]:
+    return [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) "
+        f"AS failures FROM {t}"
+        for t, cols in NOT_NULL.items() for c in cols
+    ]
+
+
+def _unique_selects() -> list[str]:
+    return [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+        f"CAST(count(*) AS BIGINT) AS occurrences FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+        for t, c in UNIQUE.items()
+    ]
+
+
+def _accepted_selects() -> list[str]:
+    out = []
+    for t, c, values in ACCEPTED_VALUES:
+        listed = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values)
+        out.append(
+            f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+            f"CAST(count(*) AS BIGINT) AS occurrences FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({listed}) "
+            f"GROUP BY {c}"
+        )
+    return out
+
+
+def _relationship_selects() -> list[str]:
+    return [
+        f"SELECT '{child}' AS table_name, '{col}' AS column_name, {col} AS value, "
+        f"CAST(count(*) AS BIGINT) AS occurrences FROM {child} WHERE {col} IS NOT NULL "
+        f"AND {col} NOT IN (SELECT {field} FROM {parent} WHERE {field} IS NOT NULL) GROUP BY {col}"
+        for child, col, parent, field in RELATIONSHIPS
+    ]
+
+
+def _report_cte() -> str:
+    rows = [f"SELECT table_name, 'not_null' AS check_name, column_name, failures FROM ({q})" for q in _not_null_selects()]
+    rows += [
+        f"SELECT '{t}', 'unique', '{c}', (SELECT CAST(count(*) AS BIGINT) FROM ({q}))"
+        for (t, c), q in zip(UNIQUE.items(), _unique_selects())
+    ]
+    rows += [
+        f"SELECT '{t}', 'accepted_values', '{c}', (SELECT CAST(count(*) AS BIGINT) FROM ({q}))"
+        for (t, c, _), q in zip(ACCEPTED_VALUES, _accepted_selects())
+    ]
+    rows += [
+        f"SELECT '{child}', 'relationships', '{col}', (SELECT CAST(coalesce(sum(occurrences), 0) AS BIGINT) FROM ({q}))"
+        for (child, col, _, _), q in zip(RELATIONSHIPS, _relationship_selects())
+    ]
+    rows += [
+        f"SELECT '{t}', '{name}', CAST(NULL AS VARCHAR), (SELECT CAST(count(*) AS BIGINT) FROM {name})"
+        for t, name in ASSERTIONS
+    ]
+    union = "\nUNION ALL ".join(rows)
+    return f"report AS (SELECT table_name, check_name, column_name, failures, failures = 0 AS passed FROM ({union}))"
+
+
+def _checks_sql(select: str, with_report: bool = False) -> str:
+    from stayflow.plans.sql_text import rental_ctes
+
+    report = f",\n{_report_cte()}" if with_report else ""
+    return f"WITH {rental_ctes()},\n{_ASSERTION_CTES}{report}\n{select}"
+
+
+_GATING = "NOT passed AND NOT (" + " OR ".join(
+    f"(table_name = '{t}' AND check_name = '{c}')" for t, c in sorted(NON_GATING)
+) + ")"
+
+CHECK_NOT_NULL_SQL = _checks_sql("\nUNION ALL ".join(_not_null_selects()))
+CHECK_UNIQUE_SQL = _checks_sql("\nUNION ALL ".join(_unique_selects()))
+CHECK_ACCEPTED_VALUES_SQL = _checks_sql("\nUNION ALL ".join(_accepted_selects()))
+CHECK_RELATIONSHIPS_SQL = _checks_sql("\nUNION ALL ".join(_relationship_selects()))
+ASSERT_POSITIVE_REVENUE_SQL = _checks_sql("SELECT * FROM assert_positive_revenue")
+ASSERT_CHECKOUT_AFTER_CHECKIN_SQL = _checks_sql("SELECT * FROM assert_checkout_after_checkin")
+ASSERT_VALID_RATING_RANGE_SQL = _checks_sql("SELECT * FROM assert_valid_rating_range")
+ASSERT_NO_ORPHAN_BOOKINGS_SQL = _checks_sql("SELECT * FROM assert_no_orphan_bookings")
+QUALITY_REPORT_SQL = _checks_sql("SELECT * FROM report", with_report=True)
+QUALITY_GATE_SQL = _checks_sql(
+    "SELECT CAST(count(*) AS BIGINT) AS checks_run, "
+    "CAST(count(*) FILTER (WHERE NOT passed) AS BIGINT) AS checks_failed, "
+    f"CAST(count(*) FILTER (WHERE {_GATING}) AS BIGINT) AS gating_failures, "
+    f"count(*) FILTER (WHERE {_GATING}) = 0 AS passed FROM report",
+    with_report=True,
+)

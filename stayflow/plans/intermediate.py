@@ -144,3 +144,51 @@ def int_listings_with_metrics_run(bronze: Bronze, target: DataFrame | None) -> D
     reviews = cur.reviews.join(keys, "listing_id", "left_semi")
     updates = listings_with_metrics(fresh, bookings, reviews)
     return merge_upsert(target, updates, "listing_id")
+
+
+# DuckDB reference SQL: full builds, and a first run on deliveries up to a cut-off date
+# followed by an incremental run on everything.
+INCREMENTAL_CUT = "2024-09-30"
+
+
+def _full_sql(model: str) -> str:
+    from stayflow.plans.sql_text import rental_ctes
+
+    return f"WITH {rental_ctes()}\nSELECT * FROM {model}"
+
+
+def _incremental_sql(model: str) -> str:
+    from stayflow.plans.sql_text import (
+        ENRICHED_SELECT,
+        LISTING_METRICS_SELECT,
+        latest,
+        rental_ctes,
+        staged_bookings,
+        staged_listings,
+    )
+    from stayflow.sources.schemas import BOOKINGS, LISTINGS
+
+    ent, key = (BOOKINGS, "booking_id") if model == "int_bookings_enriched" else (LISTINGS, "listing_id")
+    after_mark = (
+        f"(SELECT * FROM {ent.table} WHERE ingestion_date > coalesce((SELECT strftime(max(ingestion_date), "
+        f"'%Y-%m-%d') FROM {model}_first), ''))"
+    )
+    fresh_latest = f"({latest(after_mark, key, ent.raw_columns)})"
+    if model == "int_bookings_enriched":
+        fresh = staged_bookings(fresh_latest)
+        updates = ENRICHED_SELECT.format(bookings="fresh", listings="cur_listings", hosts="cur_hosts")
+    else:
+        fresh = staged_listings(fresh_latest)
+        updates = LISTING_METRICS_SELECT.format(listings="fresh", bookings="cur_bookings", reviews="cur_reviews")
+    return (
+        f"WITH {rental_ctes()},\n{rental_ctes('_first', INCREMENTAL_CUT)},\n"
+        f"fresh AS ({fresh}),\nupdates AS ({updates})\n"
+        f"SELECT * FROM {model}_first WHERE {key} NOT IN (SELECT {key} FROM updates)\n"
+        f"UNION ALL SELECT * FROM updates"
+    )
+
+
+INT_BOOKINGS_ENRICHED_SQL = _full_sql("int_bookings_enriched")
+INT_LISTINGS_WITH_METRICS_SQL = _full_sql("int_listings_with_metrics")
+INT_BOOKINGS_ENRICHED_INCREMENTAL_SQL = _incremental_sql("int_bookings_enriched")
+INT_LISTINGS_WITH_METRICS_INCREMENTAL_SQL = _incremental_sql("int_listings_with_metrics")

@@ -78,3 +78,15 @@ def skipped_by_mark(records: DataFrame, first_seen: DataFrame) -> DataFrame:
     return joined.where(F.col("ingestion_date") <= F.date_format("mark", "yyyy-MM-dd")).select(
         "file_path", "record_no", F.col("booking_id"), "ingestion_date", F.date_format("mark", "yyyy-MM-dd").alias("mark")
     )
+
+
+# DuckDB reference SQL over the landing export (its arrival log).
+LATE_LANDING_FILES_SQL = (
+    "WITH f AS (SELECT file_path, regexp_extract(file_path, '([^/]+)/ingestion_date=([^/]+)/([^/]+)$', 1) AS entity, "
+    "regexp_extract(file_path, '([^/]+)/ingestion_date=([^/]+)/([^/]+)$', 2) AS ingestion_date, arrived_at "
+    "FROM landing_files), "
+    "n AS (SELECT a.file_path, max(b.ingestion_date) AS newest_before FROM f a JOIN f b "
+    "ON a.entity = b.entity AND b.arrived_at < a.arrived_at GROUP BY a.file_path) "
+    "SELECT f.file_path, f.entity, f.ingestion_date, f.arrived_at, n.newest_before FROM f "
+    "JOIN n ON f.file_path = n.file_path WHERE n.newest_before > f.ingestion_date"
+)

@@ -90,3 +90,16 @@ class Current:
     @cached_property
     def reviews(self) -> DataFrame:
         return stg_reviews(self.latest_reviews)
+
+
+# DuckDB reference SQL: newest delivery per key.
+def _latest_sql(name: str) -> str:
+    from stayflow.plans.sql_text import rental_ctes
+
+    return f"WITH {rental_ctes()}\nSELECT * FROM latest_{name}"
+
+
+LATEST_LISTINGS_SQL = _latest_sql("listings")
+LATEST_BOOKINGS_SQL = _latest_sql("bookings")
+LATEST_HOSTS_SQL = _latest_sql("hosts")
+LATEST_REVIEWS_SQL = _latest_sql("reviews")

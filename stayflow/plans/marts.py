@@ -40,34 +40,57 @@ def mart_listings(listing_metrics: DataFrame, hosts: DataFrame) -> DataFrame:
     return with_host.select(*listing_metrics.columns, *MART_LISTINGS_COLUMNS_EXTRA, occupancy.alias("occupancy_rate"))
 
 
-def mart_revenue(enriched: DataFrame, listings: DataFrame) -> DataFrame:
-    """Volume, revenue and cancellations by city, country, room type and check-in month.
-
-    Bookings whose listing is unknown are left out (inner join).  City and room type come
-    from the enriched booking (frozen at load), country from the current listing.
-    """
+def revenue_partials(bookings: DataFrame, keys: list) -> DataFrame:
+    """Additive revenue measures of staged bookings per ``keys``: counts and the sum and
+    count of priced non-cancelled bookings.  Partials of disjoint sets of bookings add up."""
     status = F.col("booking_status")
     live = status != F.lit("cancelled")
-    joined = enriched.join(listings.select("listing_id", "country"), "listing_id", "inner")
-    agg = joined.groupBy(
-        "city", "country", "room_type", month_key("check_in").alias("booking_month")
-    ).agg(
+    return bookings.groupBy(*keys).agg(
         F.count("booking_id").alias("total_bookings"),
         count_where(status == "confirmed").alias("confirmed_bookings"),
         count_where(status == "cancelled").alias("cancelled_bookings"),
         count_where(status == "completed").alias("completed_bookings"),
-        F.sum(F.when(live, F.col("total_price_usd"))).alias("__live_sum"),
-        F.count(F.when(live, F.col("total_price_usd"))).alias("__live_n"),
+        F.sum(F.when(live, F.col("total_price_usd"))).cast("decimal(20,2)").alias("live_revenue"),
+        F.count(F.when(live, F.col("total_price_usd"))).alias("live_priced"),
     )
-    return agg.select(
+
+
+def merge_revenue_partials(partials: DataFrame, keys: list) -> DataFrame:
+    """Add partials up to coarser ``keys``."""
+    return partials.groupBy(*keys).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in
+          ("total_bookings", "confirmed_bookings", "cancelled_bookings", "completed_bookings")],
+        F.sum("live_revenue").cast("decimal(20,2)").alias("live_revenue"),
+        F.sum("live_priced").cast("bigint").alias("live_priced"),
+    )
+
+
+def finish_revenue(partials: DataFrame) -> DataFrame:
+    """Mart columns from partials grouped by city, country, room type and month."""
+    return partials.select(
         "city", "country", "room_type", "booking_month",
-        "total_bookings", "confirmed_bookings", "cancelled_bookings", "completed_bookings",
-        F.coalesce(F.col("__live_sum"), F.lit(0)).cast("decimal(20,2)").alias("total_revenue_usd"),
-        exact_mean("__live_sum", "__live_n", 2).cast("decimal(14,2)").alias("avg_booking_value"),
+        F.col("total_bookings").cast("bigint").alias("total_bookings"),
+        F.col("confirmed_bookings").cast("bigint").alias("confirmed_bookings"),
+        F.col("cancelled_bookings").cast("bigint").alias("cancelled_bookings"),
+        F.col("completed_bookings").cast("bigint").alias("completed_bookings"),
+        F.coalesce(F.col("live_revenue"), F.lit(0)).cast("decimal(20,2)").alias("total_revenue_usd"),
+        exact_mean("live_revenue", "live_priced", 2).cast("decimal(14,2)").alias("avg_booking_value"),
         percent("cancelled_bookings", "total_bookings").cast("decimal(20,2)").alias("cancellation_rate_pct"),
     )
 
 
+def mart_revenue(enriched: DataFrame, listings: DataFrame) -> DataFrame:
+    """Volume, revenue and cancellations by city, country, room type and check-in month.
+
+    Bookings whose listing is unknown are left out (inner join).  City and room type come
+    from the enriched booking (frozen at load), country from the current listing.  Revenue
+    excludes cancelled bookings; pending and NULL statuses count in the total only.
+    """
+    joined = enriched.join(listings.select("listing_id", "country"), "listing_id", "inner")
+    keys = ["city", "country", "room_type", month_key("check_in").alias("booking_month")]
+    return finish_revenue(revenue_partials(joined, keys))
+
+
 def host_booking_metrics(enriched: DataFrame) -> DataFrame:
     """Per host over every enriched booking, cancelled ones included."""
     agg = enriched.groupBy("host_id").agg(
@@ -139,3 +162,15 @@ def mart_host_performance(hosts: DataFrame, enriched: DataFrame, reviews: DataFr
         *[f"avg_{c}" for c in RATINGS],
         performance_tier().alias("performance_tier"),
     )
+
+
+# DuckDB reference SQL over the raw tables (see stayflow.plans.sql_text).
+def _mart_sql(name: str) -> str:
+    from stayflow.plans.sql_text import with_models
+
+    return with_models(f"SELECT * FROM {name}")
+
+
+MART_LISTINGS_SQL = _mart_sql("mart_listings")
+MART_REVENUE_SQL = _mart_sql("mart_revenue")
+MART_HOST_PERFORMANCE_SQL = _mart_sql("mart_host_performance")

@@ -107,3 +107,51 @@ def approx_distinct_guests_by_city_month(enriched: DataFrame) -> DataFrame:
         "city", "booking_month", "bookings",
         F.least(F.col("__approx"), F.col("__with_guest")).cast("bigint").alias("guests_approx"),
     )
+
+
+# DuckDB reference SQL over the raw tables (see stayflow.plans.sql_text).
+def _report_sql(select: str) -> str:
+    from stayflow.plans.sql_text import hundredths, rhu, with_models
+
+    return with_models(select.replace("{rate}", hundredths(
+        rhu("sum(cancelled_bookings) * 10000", "sum(total_bookings)"), "DECIMAL(20,2)"
+    )))
+
+
+LISTINGS_BY_REVENUE_SQL = _report_sql(
+    "SELECT city, room_type, total_revenue_usd, occupancy_rate FROM mart_listings "
+    "ORDER BY total_revenue_usd DESC NULLS LAST"
+)
+MONTHLY_REVENUE_TREND_SQL = _report_sql(
+    "SELECT booking_month, city, total_revenue_usd, cancellation_rate_pct FROM mart_revenue "
+    "ORDER BY booking_month ASC NULLS LAST, total_revenue_usd DESC NULLS LAST"
+)
+SUPERHOST_COMPARISON_SQL = _report_sql(
+    "SELECT is_superhost, avg(CAST(avg_rating AS DOUBLE)) AS avg_rating, "
+    "avg(CAST(total_revenue_usd AS DOUBLE)) AS avg_total_revenue_usd, count(*) AS host_count "
+    "FROM mart_host_performance GROUP BY is_superhost"
+)
+REVENUE_BY_CITY_SQL = _report_sql(
+    "SELECT country, city, CAST(sum(total_revenue_usd) AS DECIMAL(38,2)) AS total_revenue_usd, "
+    "CAST(sum(total_bookings) AS BIGINT) AS total_bookings FROM mart_revenue GROUP BY country, city"
+)
+HOST_TIER_SUMMARY_SQL = _report_sql(
+    "SELECT performance_tier, count(*) AS host_count, CAST(sum(total_bookings) AS BIGINT) AS total_bookings, "
+    "CAST(sum(total_revenue_usd) AS DECIMAL(38,2)) AS total_revenue_usd FROM mart_host_performance "
+    "GROUP BY performance_tier"
+)
+REVENUE_BY_MONTH_SQL = _report_sql(
+    "SELECT booking_month, CAST(sum(total_bookings) AS BIGINT) AS total_bookings, "
+    "CAST(sum(cancelled_bookings) AS BIGINT) AS cancelled_bookings, "
+    "CAST(sum(total_revenue_usd) AS DECIMAL(38,2)) AS total_revenue_usd FROM mart_revenue GROUP BY booking_month"
+)
+CANCELLATION_BY_CITY_SQL = _report_sql(
+    "SELECT country, city, CAST(sum(total_bookings) AS BIGINT) AS total_bookings, "
+    "CAST(sum(cancelled_bookings) AS BIGINT) AS cancelled_bookings, {rate} AS cancellation_rate_pct "
+    "FROM mart_revenue GROUP BY country, city"
+)
+ORPHAN_REVIEWS_SQL = _report_sql(
+    "SELECT r.review_id, r.booking_id, r.listing_id, "
+    "coalesce(r.listing_id IN (SELECT listing_id FROM cur_listings), false) AS listing_known FROM cur_reviews r "
+    "WHERE r.booking_id IS NULL OR r.booking_id NOT IN (SELECT booking_id FROM int_bookings_enriched)"
+)

@@ -162,3 +162,45 @@ def history_invariants(snap: DataFrame, key: str) -> DataFrame:
 
 def columns_of(spec: SnapshotSpec) -> Sequence[str]:
     return [*spec.columns, VALID_FROM, VALID_TO, IS_CURRENT]
+
+
+# DuckDB reference SQL over the raw tables (see stayflow.plans.sql_text).
+def _history_sql(select: str) -> str:
+    from stayflow.plans.sql_text import SNAP_HOSTS_CTE, SNAP_LISTINGS_CTE, rental_ctes
+
+    return f"WITH {rental_ctes()},\n{SNAP_LISTINGS_CTE},\n{SNAP_HOSTS_CTE}\n{select}"
+
+
+_CURRENT = "dbt_valid_to IS NULL AS dbt_is_current"
+SNAP_LISTINGS_SQL = _history_sql(f"SELECT *, {_CURRENT} FROM snap_listings")
+SNAP_HOSTS_SQL = _history_sql(f"SELECT *, {_CURRENT} FROM snap_hosts")
+LISTING_PRICE_HISTORY_SQL = _history_sql(
+    f"SELECT listing_id, price_usd, dbt_valid_from, dbt_valid_to, {_CURRENT} FROM snap_listings "
+    "WHERE listing_id = 'LST-0000000007' ORDER BY dbt_valid_from"
+)
+LISTINGS_AS_OF_SQL = _history_sql(
+    "SELECT listing_id, host_id, city, room_type, price_usd, availability_365, rating, dbt_valid_from "
+    "FROM snap_listings WHERE dbt_valid_from <= TIMESTAMP '2024-07-01 00:00:00' "
+    "AND (dbt_valid_to IS NULL OR TIMESTAMP '2024-07-01 00:00:00' < dbt_valid_to)"
+)
+BOOKINGS_WITH_LISTING_VERSION_SQL = _history_sql(
+    "SELECT b.booking_id, b.listing_id, b.ingestion_date, b.total_price_usd, v.price_usd AS version_price_usd, "
+    "v.room_type AS version_room_type, v.dbt_valid_from AS version_valid_from FROM cur_bookings b "
+    "LEFT JOIN snap_listings v ON b.listing_id = v.listing_id "
+    "AND v.dbt_valid_from <= CAST(b.ingestion_date AS TIMESTAMP) "
+    "AND (v.dbt_valid_to IS NULL OR CAST(b.ingestion_date AS TIMESTAMP) < v.dbt_valid_to)"
+)
+LISTING_PRICE_CHANGES_SQL = _history_sql(
+    "SELECT listing_id, CAST(count(*) AS BIGINT) AS versions, "
+    "CAST(count(*) FILTER (WHERE changed) AS BIGINT) AS price_changes, "
+    "first(price_usd ORDER BY dbt_valid_from) AS first_price_usd, "
+    "max(price_usd) FILTER (WHERE dbt_valid_to IS NULL) AS current_price_usd FROM ("
+    "SELECT *, row_number() OVER w > 1 AND price_usd IS DISTINCT FROM lag(price_usd) OVER w AS changed "
+    "FROM snap_listings WINDOW w AS (PARTITION BY listing_id ORDER BY dbt_valid_from)) GROUP BY listing_id"
+)
+SUPERHOST_CHANGES_SQL = _history_sql(
+    "SELECT host_id, changed_at, was_superhost, is_superhost FROM ("
+    "SELECT host_id, dbt_valid_from AS changed_at, coalesce(lower(superhost) = 'true', false) AS is_superhost, "
+    "lag(coalesce(lower(superhost) = 'true', false)) OVER (PARTITION BY host_id ORDER BY dbt_valid_from) "
+    "AS was_superhost FROM snap_hosts) WHERE was_superhost IS NOT NULL AND was_superhost != is_superhost"
+)

@@ -148,3 +148,16 @@ STAGING = {
     "stg_reviews": stg_reviews,
     "stg_hosts": stg_hosts,
 }
+
+
+# DuckDB reference SQL over the raw tables (see stayflow.plans.sql_text).
+def _staging_sql(name: str) -> str:
+    from stayflow.plans.sql_text import rental_ctes
+
+    return f"WITH {rental_ctes()}\nSELECT * FROM {name}"
+
+
+STG_LISTINGS_SQL = _staging_sql("stg_listings")
+STG_BOOKINGS_SQL = _staging_sql("stg_bookings")
+STG_REVIEWS_SQL = _staging_sql("stg_reviews")
+STG_HOSTS_SQL = _staging_sql("stg_hosts")

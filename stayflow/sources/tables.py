@@ -51,3 +51,24 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model by name without storing it."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def list_versions(spark: SparkSession, root: str, prefix: str = "batch=") -> list[int]:
+    """Numbers of the ``<prefix><n>`` version folders under ``root`` (empty when there is none)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        digits = name[len(prefix):]
+        if status.isDirectory() and name.startswith(prefix) and digits.isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(digits))
+    return sorted(out)
+
+
+def version_path(root: str, n: int, prefix: str = "batch=") -> str:
+    return f"{root.rstrip('/')}/{prefix}{n:012d}"
