@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayflow.operators.dedup import latest_per_key
 from stayflow.plans.staging import stg_bookings, stg_hosts, stg_listings, stg_reviews
 from stayflow.sources.schemas import BOOKINGS, HOSTS, LISTINGS, REVIEWS
-from stayflow.sources.tables import read_raw
+from stayflow.sources.tables import path_exists, read_raw
 
 # Where each bronze table lives under a root folder.  Exported single files use
 # "{table}.parquet"; the pipeline's own partitioned bronze uses "{table}".
@@ -37,6 +37,31 @@ class Bronze:
             reviews=read_raw(spark, f"{root}/{layout.format(table=REVIEWS.table)}", REVIEWS),
         )
 
+    @classmethod
+    def loads(cls, spark: SparkSession, root: str) -> Bronze:
+        """The pipeline's own bronze tables under ``root`` (``<root>/<table>``); a table
+        not loaded yet is empty."""
+        root = root.rstrip("/")
+
+        def table(ent) -> DataFrame:
+            path = f"{root}/{ent.table}"
+            if path_exists(spark, path):
+                return read_raw(spark, path, ent)
+            return spark.createDataFrame([], ent.schema)
+
+        return cls(table(HOSTS), table(LISTINGS), table(BOOKINGS), table(REVIEWS))
+
+    def union(self, other: Bronze | None) -> Bronze:
+        """These rows together with ``other``'s (for example an archive plus new loads)."""
+        if other is None:
+            return self
+        return Bronze(
+            self.hosts.unionByName(other.hosts),
+            self.listings.unionByName(other.listings),
+            self.bookings.unionByName(other.bookings),
+            self.reviews.unionByName(other.reviews),
+        )
+
     def table(self, name: str) -> DataFrame:
         return {"raw_hosts": self.hosts, "raw_listings": self.listings,
                 "raw_bookings": self.bookings, "raw_reviews": self.reviews}[name]

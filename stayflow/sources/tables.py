@@ -72,3 +72,9 @@ def list_versions(spark: SparkSession, root: str, prefix: str = "batch=") -> lis
 
 def version_path(root: str, n: int, prefix: str = "batch=") -> str:
     return f"{root.rstrip('/')}/{prefix}{n:012d}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
