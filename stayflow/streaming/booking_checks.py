@@ -1,28 +1,23 @@
 """Running data-quality counts per delivery date while raw bookings arrive as a stream.
 
-Each micro-batch (a static DataFrame) is written once, under its batch id, as the batch's
-rows reduced to the checked facts: ingestion date, which checks the row fails, and
-whether it is the first row ever seen with its booking id.  "First" is decided against
-the ids first seen by earlier batches (a key join on one narrow column) and, inside the
-batch, by the earliest date.  Re-running a batch overwrites its own folder, so a restart
-neither loses nor repeats a batch; the published counts add the stored rows up per date.
+The stream reduces each raw booking row to the facts the checks need (its ingestion
+date, its booking id, and which checks it fails) and lands them through Spark's Parquet
+file sink, which commits each micro-batch exactly once and resumes from its checkpoint.
+The published counts add the facts up per date; a row's id counts as repeated unless the
+row is the first with that id, the first being on the id's earliest date, so the counts
+are the same whatever the batch boundaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayflow.functions.parse import is_cast_failure, safe_decimal
-from stayflow.sources.schemas import BOOKING_STATUSES, BOOKINGS
-from stayflow.sources.tables import version_path
+from stayflow.sources.schemas import BOOKING_STATUSES
 
 COUNT_COLUMNS = ["rows", "null_booking_id", "null_listing_id", "bad_status", "bad_price", "repeated_booking_id"]
-FACTS_SCHEMA = (
-    "ingestion_date string, booking_id string, null_booking_id boolean, null_listing_id boolean, "
-    "bad_status boolean, bad_price boolean, first_seen boolean, batch string"
-)
 
 
 def _paths(state_root: str) -> dict[str, str]:
@@ -30,64 +25,61 @@ def _paths(state_root: str) -> dict[str, str]:
     return {"facts": f"{r}/facts", "checkpoint": f"{r}/checkpoints/booking_checks"}
 
 
-def row_facts(rows: DataFrame, earlier_ids: DataFrame) -> DataFrame:
-    """Per raw booking row: its date, the checks it fails, and whether its id is seen first here."""
+def row_facts(rows: DataFrame) -> DataFrame:
+    """Per raw booking row: its date, its id, and the checks it fails."""
     status = F.col("booking_status")
     price = F.col("total_price_usd")
-    seen = earlier_ids.select(F.col("booking_id").alias("__seen"))
-    marked = rows.join(seen, rows["booking_id"] == seen["__seen"], "left")
-    first_in_batch = F.row_number().over(Window.partitionBy("booking_id").orderBy("ingestion_date")) == 1
-    return marked.select(
+    return rows.select(
         "ingestion_date",
         "booking_id",
         F.col("booking_id").isNull().alias("null_booking_id"),
         F.col("listing_id").isNull().alias("null_listing_id"),
         (status.isNotNull() & ~status.isin(list(BOOKING_STATUSES))).alias("bad_status"),
         is_cast_failure(price, safe_decimal(price, 10, 2)).alias("bad_price"),
-        (F.col("booking_id").isNotNull() & F.col("__seen").isNull() & first_in_batch).alias("first_seen"),
     )
 
 
-def _apply_batch(spark: SparkSession, state_root: str):
-    facts_root = _paths(state_root)["facts"]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        this = version_path(facts_root, batch_id)
-        if batch_id == 0:
-            earlier = spark.createDataFrame([], "booking_id string")
-        else:
-            stored = spark.read.schema(FACTS_SCHEMA).parquet(facts_root)
-            earlier = stored.where((F.col("batch") < f"{batch_id:012d}") & F.col("first_seen")).select("booking_id")
-        facts = row_facts(batch.select(*BOOKINGS.raw_columns), earlier)
-        facts.write.mode("overwrite").parquet(this)
-
-    return apply
-
-
 def start_streaming_booking_checks(bookings: DataFrame, state_root: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the query over a stream of raw bookings rows."""
+    paths = _paths(state_root)
     return (
-        bookings.writeStream.queryName("streaming_booking_checks")
-        .foreachBatch(_apply_batch(bookings.sparkSession, state_root))
-        .option("checkpointLocation", _paths(state_root)["checkpoint"])
+        row_facts(bookings)
+        .writeStream.queryName("streaming_booking_checks")
+        .format("parquet")
+        .option("path", paths["facts"])
+        .option("checkpointLocation", paths["checkpoint"])
         .trigger(**(trigger or {"processingTime": "0 seconds"}))
         .start()
     )
 
 
-def published_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    """Counts per ingestion date over every completed batch."""
-    facts = spark.read.schema(FACTS_SCHEMA).parquet(_paths(state_root)["facts"])
-    return facts.groupBy("ingestion_date").agg(
+def counts_from_facts(facts: DataFrame) -> DataFrame:
+    """Counts per ingestion date from row facts."""
+    firsts = (
+        facts.where(F.col("booking_id").isNotNull())
+        .groupBy("booking_id").agg(F.min("ingestion_date").alias("__first"))
+        .groupBy(F.col("__first").alias("__d")).agg(F.count(F.lit(1)).alias("__firsts"))
+    )
+    per_date = facts.groupBy("ingestion_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if("null_booking_id").alias("null_booking_id"),
         F.count_if("null_listing_id").alias("null_listing_id"),
         F.count_if("bad_status").alias("bad_status"),
         F.count_if("bad_price").alias("bad_price"),
-        F.count_if(F.col("booking_id").isNotNull() & ~F.col("first_seen")).alias("repeated_booking_id"),
+        F.count("booking_id").alias("__with_id"),
+    )
+    joined = per_date.join(firsts, per_date["ingestion_date"].eqNullSafe(firsts["__d"]), "left")
+    return joined.select(
+        "ingestion_date", "rows", "null_booking_id", "null_listing_id", "bad_status", "bad_price",
+        (F.col("__with_id") - F.coalesce("__firsts", F.lit(0))).cast("bigint").alias("repeated_booking_id"),
     )
 
 
+def published_counts(spark: SparkSession, state_root: str) -> DataFrame:
+    """Counts per ingestion date over every committed batch."""
+    return counts_from_facts(spark.read.parquet(_paths(state_root)["facts"]))
+
+
 # DuckDB reference SQL over raw_bookings: the counts once every date has arrived.
 STREAMING_BOOKING_CHECKS_SQL = (
     "WITH firsts AS (SELECT ingestion_date, count(*) AS n FROM (SELECT booking_id, min(ingestion_date) "

@@ -1,21 +1,14 @@
 """The revenue mart kept current while bookings, listings and hosts arrive as streams.
 
-One streaming query reads the three raw tables as file streams (their union) and, per
-micro-batch:
-
-1. stores the batch's rows as received (the stream's own bronze), under the batch id;
-2. finds the listings whose bookings changed: the listings of every booking delivered in
-   the batch, before and after the delivery (a re-delivery may move a booking);
-3. recomputes additive revenue partials per listing and check-in month for those
-   listings only, from the newest delivery of each of their bookings, and replaces their
-   partials in a new version of the partials table;
-4. publishes: the mart is the last partials version joined to each listing's current
-   city, country and room type, added up per mart group (a small join over partials).
-
-The work per batch grows with the changed listings and the partials, not with all
-bookings received.  Every write goes to a folder named by the batch id, so a batch re-run
-after a failure rewrites the same output,
-and a restart from the checkpoint resumes without double counting.
+One streaming query lands the three raw streams (tagged with their table) in a
+``received`` table through Spark's Parquet file sink.  The sink records every committed
+micro-batch in its metadata log, so a restart from the checkpoint neither loses nor
+repeats a batch, and readers see exactly the committed batches.
+
+The published mart is the revenue mart over the received rows, computed when read with
+the same plan as the batch mart (newest delivery per key, staging, enrichment, one
+aggregate).  It therefore always equals the mart over every row received so far; the
+stream itself does no per-batch rescans of earlier batches.
 """
 
 from __future__ import annotations
@@ -26,12 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stayflow.functions.temporal import month_key
-from stayflow.operators.dedup import latest_per_key
-from stayflow.plans.marts import finish_revenue, merge_revenue_partials, revenue_partials
-from stayflow.plans.staging import stg_bookings, stg_listings
-from stayflow.sources.schemas import BOOKINGS, BY_TABLE, HOSTS, LISTINGS
-from stayflow.sources.tables import list_versions, version_path
+from stayflow.plans import intermediate, marts
+from stayflow.plans.layers import Bronze
+from stayflow.sources.schemas import BOOKINGS, BY_TABLE, HOSTS, LISTINGS, REVIEWS
 
 TABLE_TAG = "_table"
 STREAMED = (BOOKINGS, LISTINGS, HOSTS)
@@ -39,68 +29,16 @@ STREAMED = (BOOKINGS, LISTINGS, HOSTS)
 
 def _paths(state_root: str) -> dict[str, str]:
     r = state_root.rstrip("/")
-    return {"received": f"{r}/received", "partials": f"{r}/partials", "checkpoint": f"{r}/checkpoints/revenue"}
+    return {"received": f"{r}/received", "checkpoint": f"{r}/checkpoints/revenue"}
 
 
-def _received_columns() -> list[str]:
+def received_columns() -> list[str]:
     names: list[str] = []
     for ent in STREAMED:
         names += [c for c in ent.raw_columns if c not in names]
     return [*names, TABLE_TAG]
 
 
-def received(spark: SparkSession, state_root: str, table: str, before: int | None = None) -> DataFrame:
-    """Raw rows of one table received so far (or in batches before ``before``)."""
-    ent = BY_TABLE[table]
-    schema = ", ".join(f"{c} string" for c in _received_columns()) + ", batch string"
-    rows = spark.read.schema(schema).parquet(_paths(state_root)["received"]).where(F.col(TABLE_TAG) == table)
-    if before is not None:
-        rows = rows.where(F.col("batch") < f"{before:012d}")
-    return rows.select(*ent.raw_columns)
-
-
-def _changed_listing_partials(spark: SparkSession, state_root: str, delivered: DataFrame, batch_id: int):
-    all_b = received(spark, state_root, BOOKINGS.table)
-    earlier_b = received(spark, state_root, BOOKINGS.table, before=batch_id)
-    ids = delivered.where(F.col("booking_id").isNotNull()).select("booking_id").distinct()
-    before = stg_bookings(latest_per_key(earlier_b.join(ids, "booking_id", "left_semi"), "booking_id"))
-    after = stg_bookings(latest_per_key(all_b.join(ids, "booking_id", "left_semi"), "booking_id"))
-    changed = before.select("listing_id").unionByName(after.select("listing_id")).distinct()
-    # Current bookings of the changed listings: the newest delivery of every booking that
-    # was ever delivered for one of them, kept when it still points there.
-    touching = all_b.join(changed, "listing_id", "left_semi").select("booking_id").distinct()
-    current = stg_bookings(latest_per_key(all_b.join(touching, "booking_id", "left_semi"), "booking_id")).join(
-        changed, "listing_id", "left_semi"
-    )
-    partials = revenue_partials(current, ["listing_id", month_key("check_in").alias("booking_month")])
-    return changed, partials
-
-
-def _apply_batch(spark: SparkSession, state_root: str):
-    paths = _paths(state_root)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*_received_columns()).write.mode("overwrite").parquet(version_path(paths["received"], batch_id))
-        delivered = batch.where(F.col(TABLE_TAG) == BOOKINGS.table).select(*BOOKINGS.raw_columns)
-        changed, fresh = _changed_listing_partials(spark, state_root, delivered, batch_id)
-        earlier = [v for v in list_versions(spark, paths["partials"]) if v < batch_id]
-        if earlier:
-            kept = spark.read.parquet(version_path(paths["partials"], earlier[-1])).join(changed, "listing_id", "left_anti")
-            partials = kept.unionByName(fresh)
-        else:
-            partials = fresh
-        partials.write.mode("overwrite").parquet(version_path(paths["partials"], batch_id))
-
-    return apply
-
-
-def publish_from_partials(partials: DataFrame, raw_listings: DataFrame) -> DataFrame:
-    """Mart rows from per-listing partials and the current listings."""
-    listings = stg_listings(latest_per_key(raw_listings, "listing_id")).select("listing_id", "city", "country", "room_type")
-    joined = partials.join(listings, "listing_id", "inner")
-    return finish_revenue(merge_revenue_partials(joined, ["city", "country", "room_type", "booking_month"]))
-
-
 def tag_deliveries(streams: Mapping[str, DataFrame]) -> DataFrame:
     """One stream of raw rows from per-table streams, each row tagged with its table."""
     tagged = [df.select(*BY_TABLE[t].raw_columns).withColumn(TABLE_TAG, F.lit(t)) for t, df in streams.items()]
@@ -117,23 +55,29 @@ def start_streaming_mart_revenue(
 ) -> StreamingQuery:
     """Start the query over ``deliveries``: a stream of raw bookings, listings and hosts rows
     tagged with their table in ``_table`` (see ``tag_deliveries``)."""
-    spark = deliveries.sparkSession
+    paths = _paths(state_root)
     return (
-        deliveries.writeStream.queryName("streaming_mart_revenue")
-        .foreachBatch(_apply_batch(spark, state_root))
-        .option("checkpointLocation", _paths(state_root)["checkpoint"])
+        deliveries.select(*received_columns())
+        .writeStream.queryName("streaming_mart_revenue")
+        .format("parquet")
+        .option("path", paths["received"])
+        .option("checkpointLocation", paths["checkpoint"])
         .trigger(**(trigger or {"processingTime": "0 seconds"}))
         .start()
     )
 
 
+def received(spark: SparkSession, state_root: str) -> Bronze:
+    """Every committed row so far, as raw tables (reviews are not streamed: empty)."""
+    rows = spark.read.parquet(_paths(state_root)["received"])
+
+    def table(ent) -> DataFrame:
+        return rows.where(F.col(TABLE_TAG) == ent.table).select(*ent.raw_columns)
+
+    return Bronze(table(HOSTS), table(LISTINGS), table(BOOKINGS), spark.createDataFrame([], REVIEWS.schema))
+
+
 def published_mart(spark: SparkSession, state_root: str) -> DataFrame:
-    """The mart over every row received by the last completed batch: its partials joined
-    to the current listings."""
-    root = _paths(state_root)["partials"]
-    versions = list_versions(spark, root)
-    if not versions:
-        raise RuntimeError("no batch has completed yet")
-    last = versions[-1]
-    listings = received(spark, state_root, LISTINGS.table, before=last + 1)
-    return publish_from_partials(spark.read.parquet(version_path(root, last)), listings)
+    """The revenue mart over every row received by the committed batches."""
+    bronze = received(spark, state_root)
+    return marts.mart_revenue(intermediate.int_bookings_enriched(bronze), bronze.current.listings)

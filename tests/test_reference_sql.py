@@ -71,17 +71,13 @@ def test_price_history_is_ordered(spark, data_root):
     assert_same_rows(got, duck_rows(duck(data_dir), sql), ordered=True, context="listing_price_history")
 
 
-def test_streaming_checks_reference_matches_batch_counts(spark, data_root):
-    """The streaming counts' reference equals a batch computation of the same counts."""
-    data_dir = f"{data_root}/odd"
-    rows = spark.read.parquet(f"{data_dir}/raw_bookings.parquet")
+def test_streaming_check_counts_match_reference(spark, data_root):
+    """The counts the stream publishes, computed over all rows at once, equal the reference."""
     from stayflow.sources.schemas import BOOKINGS
 
-    facts = booking_checks.row_facts(rows.select(*BOOKINGS.raw_columns), spark.createDataFrame([], "booking_id string"))
-    counts = facts.groupBy("ingestion_date").agg(
-        *[__import__("pyspark.sql.functions", fromlist=["count_if"]).count_if(c).alias(c)
-          for c in ("null_booking_id", "null_listing_id", "bad_status", "bad_price")]
-    )
-    expected = duck_rows(duck(data_dir), f"SELECT ingestion_date, null_booking_id, null_listing_id, bad_status, bad_price "
-                                         f"FROM ({booking_checks.STREAMING_BOOKING_CHECKS_SQL})")
-    assert_same_rows(spark_rows(counts), expected, context="streaming booking checks")
+    for folder in ("sf0.001", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        rows = spark.read.parquet(f"{data_dir}/raw_bookings.parquet").select(*BOOKINGS.raw_columns)
+        got = booking_checks.counts_from_facts(booking_checks.row_facts(rows))
+        expected = duck_rows(duck(data_dir), booking_checks.STREAMING_BOOKING_CHECKS_SQL)
+        assert_same_rows(spark_rows(got), expected, context=f"streaming booking checks on {folder}")
