@@ -19,6 +19,7 @@ from stayflow.operators.quality import (
     check_relationship,
     check_unique,
     null_counts,
+    profile_checks,
 )
 from stayflow.operators.relational import outside
 from stayflow.plans import intermediate, staging
@@ -205,23 +206,53 @@ def _count_row(df: DataFrame, table: str, check: str, column: str | None, measur
     )
 
 
+def _assertion_conditions(table: str) -> dict:
+    """Row predicates of the assertions that filter a single relation."""
+    if table == "stg_bookings":
+        return {"assert_checkout_after_checkin": F.col("check_out") <= F.col("check_in")}
+    if table == "stg_reviews":
+        names = ["rating", "cleanliness", "communication", "location", "value"]
+        return {"assert_valid_rating_range": reduce(lambda a, b: a | b, [outside(c, 1, 5) for c in names])}
+    if table == "int_bookings_enriched":
+        return {"assert_positive_revenue": (F.col("booking_status") != "cancelled") & (F.col("total_price_usd") <= 0)}
+    return {}
+
+
+def _profile_rows(rel: Relations, table: str) -> DataFrame:
+    """One relation's not-null, unique, accepted-values and single-table assertion counts,
+    from one scan, as report rows."""
+    accepted = next(((c, v) for t, c, v in ACCEPTED_VALUES if t == table), None)
+    conditions = _assertion_conditions(table)
+    profile = profile_checks(rel[table], NOT_NULL[table], UNIQUE[table], accepted, conditions)
+    entries = [("not_null", c, f"not_null:{c}") for c in NOT_NULL[table]]
+    entries.append(("unique", UNIQUE[table], f"unique:{UNIQUE[table]}"))
+    if accepted is not None:
+        entries.append(("accepted_values", accepted[0], f"accepted_values:{accepted[0]}"))
+    entries += [(name, None, name) for name in conditions]
+    stacked = profile.select(F.explode(F.array(*[
+        F.struct(
+            F.lit(check).alias("check_name"),
+            F.lit(column).cast("string").alias("column_name"),
+            F.coalesce(F.col(f"`{field}`"), F.lit(0)).cast("bigint").alias("failures"),
+        )
+        for check, column, field in entries
+    ])).alias("r"))
+    return stacked.select(F.lit(table).alias("table_name"), "r.check_name", "r.column_name", "r.failures")
+
+
 def quality_report(rel: Relations) -> DataFrame:
-    """All 58 checks: ``table_name, check_name, column_name, failures, passed``."""
-    frames = [
-        not_null_report(rel).select("table_name", F.lit("not_null").alias("check_name"), "column_name", "failures")
-    ]
-    for t, c in UNIQUE.items():
-        frames.append(_count_row(check_unique(rel[t], c), t, "unique", c))
-    for t, c, values in ACCEPTED_VALUES:
-        text = _rating_text(c) if t == "stg_reviews" else None
-        frames.append(_count_row(check_accepted_values(rel[t], c, values, text), t, "accepted_values", c))
+    """All 58 checks: ``table_name, check_name, column_name, failures, passed``.
+
+    Each relation is scanned once for its not-null, unique and accepted-values checks and
+    its row assertions; the relationships and orphan bookings take one anti-join each.
+    """
+    frames = [_profile_rows(rel, t) for t in NOT_NULL]
     for child, col, parent, field in RELATIONSHIPS:
         frames.append(_count_row(
             check_relationship(rel[child], col, rel[parent], field), child, "relationships", col,
             F.sum("occurrences"),
         ))
-    for t, name in ASSERTIONS:
-        frames.append(_count_row(assertion(rel, name), t, name, None))
+    frames.append(_count_row(assertion(rel, "assert_no_orphan_bookings"), "stg_bookings", "assert_no_orphan_bookings", None))
     report = _union(frames)
     return report.withColumn("passed", F.col("failures") == 0).select(*REPORT_COLUMNS)
 
