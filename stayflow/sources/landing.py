@@ -7,8 +7,8 @@ string, so the reader's NULL marker is a character that never occurs in text.
 
 Spark's CSV reader parses each file in one task (quoted fields may span lines, so a
 file cannot be split), skips blank lines, and flags a record whose field count differs
-from the header's through the corrupt-record column.  Records are numbered per file in
-file order from the scan order.
+from the header's through the corrupt-record column.  Records are numbered per file from
+their consecutive scan positions.
 
 Every bronze load carries a load id and is written with dynamic partition overwrite on
 ``(ingestion_date, _load_id)``: repeating a load (a retried stream micro-batch) rewrites
@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,9 +106,12 @@ def with_scan_order(df: DataFrame) -> DataFrame:
 def number_records(df: DataFrame, entity: Entity) -> DataFrame:
     """Records numbered from 1 per file in file order; malformed ones flagged with their field count.
 
-    Each file is scanned by one task in file order, so the scan order numbers its records.
+    A file is parsed whole by one task, in order, so its records carry consecutive scan
+    positions: the record number is the position minus the file's first position, plus
+    one.  Only the first position per file (one small row per file) is aggregated and
+    joined back; the records themselves are never shuffled or sorted, however large a
+    single file is.
     """
-    w = Window.partitionBy("file_path").orderBy("__scan_order")
     expected = len(entity.columns)
     fields = F.when(F.col(CORRUPT).isNotNull(), field_count(F.col(CORRUPT))).otherwise(F.lit(expected))
     # A record is malformed when its field count is wrong, or when its first field holds
@@ -116,10 +119,12 @@ def number_records(df: DataFrame, entity: Entity) -> DataFrame:
     # plan over these records parsing fields, which Spark requires when the corrupt-record
     # column is read.
     malformed = F.col(CORRUPT).isNotNull() | F.coalesce(F.col(entity.key).contains(CSV_NULL_MARKER), F.lit(False))
-    return df.select(
+    starts = df.groupBy(F.col("file_path").alias("__f")).agg(F.min("__scan_order").alias("__first"))
+    numbered = df.join(starts, df["file_path"] == starts["__f"], "inner")
+    return numbered.select(
         F.lit(entity.name).alias("entity"),
         "file_path",
-        F.row_number().over(w).cast("bigint").alias("record_no"),
+        (F.col("__scan_order") - F.col("__first") + 1).cast("bigint").alias("record_no"),
         "ingestion_date",
         *entity.columns,
         F.when(F.col(entity.key) != "", F.col(entity.key)).alias("record_key"),
