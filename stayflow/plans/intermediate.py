@@ -20,7 +20,7 @@ from stayflow.functions.numeric import mean_as_double
 from stayflow.operators.dedup import latest_per_key
 from stayflow.operators.incremental import high_water_mark, merge_upsert
 from stayflow.operators.relational import attach_metrics, enrich
-from stayflow.plans.layers import Bronze
+from stayflow.plans.layers import Bronze, Current
 from stayflow.plans.staging import stg_bookings, stg_listings
 
 ENRICHED_COLUMNS = [
@@ -52,17 +52,18 @@ def int_bookings_enriched(bronze: Bronze) -> DataFrame:
     return enrich_bookings(cur.bookings, cur.listings, cur.hosts)
 
 
-def int_bookings_enriched_run(bronze: Bronze, target: DataFrame | None) -> DataFrame:
+def int_bookings_enriched_run(bronze: Bronze, target: DataFrame | None, current: Current | None = None) -> DataFrame:
     """One incremental run against the stored table ``target`` (None on the first run).
 
     Loads bookings delivered strictly after the stored mark, keeps the newest delivery
     of each, enriches them against all current listings and hosts, and upserts by
-    ``booking_id``.  Returns the whole new table.
+    ``booking_id``.  Returns the whole new table.  ``current`` may pass current rows
+    already stored for this run.
     """
     mark = high_water_mark(target, "ingestion_date")
     raw = bronze.bookings if mark is None else bronze.bookings.where(F.col("ingestion_date") > mark.isoformat())
     fresh = stg_bookings(latest_per_key(raw, "booking_id"))
-    cur = bronze.current
+    cur = current or bronze.current
     updates = enrich_bookings(fresh, cur.listings, cur.hosts)
     return merge_upsert(target, updates, "booking_id")
 
@@ -128,7 +129,9 @@ def int_listings_with_metrics(bronze: Bronze) -> DataFrame:
     return listings_with_metrics(cur.listings, cur.bookings, cur.reviews)
 
 
-def int_listings_with_metrics_run(bronze: Bronze, target: DataFrame | None) -> DataFrame:
+def int_listings_with_metrics_run(
+    bronze: Bronze, target: DataFrame | None, current: Current | None = None
+) -> DataFrame:
     """One incremental run: refresh listings delivered after the stored mark and upsert them.
 
     Metrics of refreshed listings are computed over all current bookings and reviews, but
@@ -139,7 +142,7 @@ def int_listings_with_metrics_run(bronze: Bronze, target: DataFrame | None) -> D
     raw = bronze.listings if mark is None else bronze.listings.where(F.col("ingestion_date") > mark.isoformat())
     fresh = stg_listings(latest_per_key(raw, "listing_id"))
     keys = fresh.select("listing_id").distinct()
-    cur = bronze.current
+    cur = current or bronze.current
     bookings = cur.bookings.join(keys, "listing_id", "left_semi")
     reviews = cur.reviews.join(keys, "listing_id", "left_semi")
     updates = listings_with_metrics(fresh, bookings, reviews)

@@ -84,6 +84,17 @@ class Current:
     def __init__(self, bronze: Bronze):
         self.bronze = bronze
 
+    def materialize(self, spark: SparkSession, path_of) -> Current:
+        """Write the four staged current tables once (``path_of(name)`` gives each folder) and
+        use the stored copies from then on, so a run deduplicates bronze once instead of in
+        every model that reads current rows; writing also cuts their lineage."""
+        stored = Current(self.bronze)
+        for name in ("hosts", "listings", "bookings", "reviews"):
+            path = path_of(f"current_{name}")
+            getattr(self, name).write.mode("overwrite").parquet(path)
+            stored.__dict__[name] = spark.read.parquet(path)
+        return stored
+
     @cached_property
     def latest_hosts(self) -> DataFrame:
         return latest_per_key(self.bronze.hosts, HOSTS.key)
