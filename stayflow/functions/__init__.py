@@ -1,6 +1,6 @@
 """Column-level helpers: typing raw text, exact rounding and calendar keys."""
 
-from stayflow.functions.numeric import div_round, exact_mean, mean_as_double, percent
+from stayflow.functions.numeric import div_round, exact_mean, mean_as_double, percent, row_mean
 from stayflow.functions.parse import (
     is_cast_failure,
     normalize_code,
@@ -10,9 +10,11 @@ from stayflow.functions.parse import (
     safe_decimal,
     safe_integer,
 )
+from stayflow.functions.rules import classify
 from stayflow.functions.temporal import month_key, stamp, utc_day, utc_midnight, utc_next_midnight
 
 __all__ = [
+    "classify",
     "div_round",
     "exact_mean",
     "is_cast_failure",
@@ -22,6 +24,7 @@ __all__ = [
     "parse_flag",
     "percent",
     "proper_name",
+    "row_mean",
     "safe_date",
     "safe_decimal",
     "safe_integer",

@@ -40,3 +40,13 @@ def mean_as_double(total: Column | str, count: Column | str) -> Column:
     """Unrounded mean as a double, NULL for a zero count."""
     c = _col(count)
     return F.when(c > 0, _col(total).cast("double") / c.cast("double"))
+
+
+def row_mean(cols, places: int = 2, num_type: str = "decimal(6,1)") -> Column:
+    """Mean of several decimal columns of one row, exact and rounded half up once; NULL if
+    any input is NULL."""
+    cs = [_col(c) for c in cols]
+    total = cs[0]
+    for c in cs[1:]:
+        total = total + c
+    return div_round(total, F.lit(len(cs)), places, num_type)

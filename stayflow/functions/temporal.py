@@ -31,6 +31,10 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def stamp(df, run_ts=None, name: str = "_loaded_at"):
-    """Add the load time to every row; ``run_ts`` pins it for reproducible runs."""
-    value = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
+    """Add the load time to every row; ``run_ts`` (a value or a column) pins it for
+    reproducible runs."""
+    if run_ts is None:
+        value = F.current_timestamp()
+    else:
+        value = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp")
     return df.withColumn(name, value)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.numeric import mean_as_double
+from stayflow.functions.temporal import stamp
 from stayflow.operators.dedup import latest_per_key
 from stayflow.operators.incremental import high_water_mark, merge_upsert
 from stayflow.operators.relational import attach_metrics, enrich
@@ -52,19 +53,24 @@ def int_bookings_enriched(bronze: Bronze) -> DataFrame:
     return enrich_bookings(cur.bookings, cur.listings, cur.hosts)
 
 
-def int_bookings_enriched_run(bronze: Bronze, target: DataFrame | None, current: Current | None = None) -> DataFrame:
+def int_bookings_enriched_run(
+    bronze: Bronze, target: DataFrame | None, current: Current | None = None, loaded_at=None
+) -> DataFrame:
     """One incremental run against the stored table ``target`` (None on the first run).
 
     Loads bookings delivered strictly after the stored mark, keeps the newest delivery
     of each, enriches them against all current listings and hosts, and upserts by
     ``booking_id``.  Returns the whole new table.  ``current`` may pass current rows
-    already stored for this run.
+    already stored for this run; with ``loaded_at`` the loaded rows are stamped
+    ``_loaded_at`` (rows not reloaded keep their stamp).
     """
     mark = high_water_mark(target, "ingestion_date")
     raw = bronze.bookings if mark is None else bronze.bookings.where(F.col("ingestion_date") > mark.isoformat())
     fresh = stg_bookings(latest_per_key(raw, "booking_id"))
     cur = current or bronze.current
     updates = enrich_bookings(fresh, cur.listings, cur.hosts)
+    if loaded_at is not None:
+        updates = stamp(updates, loaded_at)
     return merge_upsert(target, updates, "booking_id")
 
 
@@ -130,7 +136,7 @@ def int_listings_with_metrics(bronze: Bronze) -> DataFrame:
 
 
 def int_listings_with_metrics_run(
-    bronze: Bronze, target: DataFrame | None, current: Current | None = None
+    bronze: Bronze, target: DataFrame | None, current: Current | None = None, loaded_at=None
 ) -> DataFrame:
     """One incremental run: refresh listings delivered after the stored mark and upsert them.
 
@@ -146,6 +152,8 @@ def int_listings_with_metrics_run(
     bookings = cur.bookings.join(keys, "listing_id", "left_semi")
     reviews = cur.reviews.join(keys, "listing_id", "left_semi")
     updates = listings_with_metrics(fresh, bookings, reviews)
+    if loaded_at is not None:
+        updates = stamp(updates, loaded_at)
     return merge_upsert(target, updates, "listing_id")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.numeric import exact_mean, mean_as_double, percent
+from stayflow.functions.rules import classify
 from stayflow.functions.temporal import month_key
 from stayflow.operators.relational import attach_metrics, count_where, enrich
 
@@ -124,13 +125,16 @@ def host_review_metrics(reviews: DataFrame, enriched: DataFrame) -> DataFrame:
 
 
 def performance_tier(avg_rating: str = "avg_rating", is_superhost: str = "is_superhost"):
+    """Tier from the rounded mean rating; the first matching rule wins."""
     r = F.col(avg_rating)
-    return (
-        F.when((r >= ELITE_MIN_RATING) & F.col(is_superhost).eqNullSafe(True), "Elite")
-        .when(r >= TOP_RATED_MIN_RATING, "Top rated")
-        .when(r >= GOOD_MIN_RATING, "Good")
-        .when(r > 0, "Needs improvement")
-        .otherwise("No reviews yet")
+    return classify(
+        [
+            ((r >= ELITE_MIN_RATING) & F.col(is_superhost).eqNullSafe(True), "Elite"),
+            (r >= TOP_RATED_MIN_RATING, "Top rated"),
+            (r >= GOOD_MIN_RATING, "Good"),
+            (r > 0, "Needs improvement"),
+        ],
+        "No reviews yet",
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.functions.numeric import div_round
+from stayflow.functions.numeric import row_mean
 from stayflow.functions.parse import (
     normalize_code,
     parse_flag,
@@ -118,8 +118,7 @@ def stg_reviews(raw: DataFrame) -> DataFrame:
         t["reviewed_at"]("reviewed_at").alias("reviewed_at"),
         t["ingestion_date"]("ingestion_date").alias("ingestion_date"),
     )
-    subs = F.col("cleanliness") + F.col("communication") + F.col("location") + F.col("value")
-    avg_sub = div_round(subs, F.lit(4), 2, "decimal(6,1)").cast("double")
+    avg_sub = row_mean(["cleanliness", "communication", "location", "value"], 2).cast("double")
     return typed.select(*typed.columns[:9], avg_sub.alias("avg_sub_rating"), *typed.columns[9:])
 
 
