@@ -43,3 +43,12 @@ def test_incremental_run_prunes_bronze_partitions(spark, data_root):
     plan = _plan(intermediate.int_bookings_enriched_run(bronze, stored))
     assert "PartitionFilters: [isnotnull(ingestion_date" in plan and "(ingestion_date#" in plan
     assert "> 2024-06-30" in plan
+
+
+def test_newest_delivery_limits_each_key_before_the_shuffle(spark, data_root):
+    from stayflow.operators.dedup import latest_per_key
+
+    raw = Bronze.at(spark, f"{data_root}/sf0.001").bookings
+    plan = _plan(latest_per_key(raw, "booking_id"))
+    before_shuffle = plan.split("Exchange hashpartitioning(booking_id", 1)[1]
+    assert "WindowGroupLimit" in before_shuffle
