@@ -20,6 +20,7 @@ from stayflow.operators.relational import (
     sum_where,
 )
 from stayflow.operators.scd2 import open_versions, scd2_apply, scd2_replay, version_at
+from stayflow.operators.sketches import distinct_estimate
 
 __all__ = [
     "attach_metrics",
@@ -29,6 +30,7 @@ __all__ = [
     "check_relationship",
     "check_unique",
     "count_where",
+    "distinct_estimate",
     "enrich",
     "high_water_mark",
     "latest_per_key",

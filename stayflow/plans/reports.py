@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 
 from stayflow.functions.numeric import percent
 from stayflow.functions.temporal import month_key
+from stayflow.operators.sketches import distinct_estimate
 
-# Relative standard deviation asked of the distinct-count sketches.  At 1% the sketch
-# uses 2^14 registers per group; small groups are counted almost exactly by linear
-# counting, large ones stay within a few percent.
-APPROX_RSD = 0.01
 
 
 def listings_by_revenue(mart_listings: DataFrame) -> DataFrame:
@@ -86,24 +83,27 @@ def orphan_reviews(reviews: DataFrame, enriched: DataFrame, listings: DataFrame)
 
 
 def approx_active_listings_by_host(enriched: DataFrame) -> DataFrame:
-    """Estimated distinct booked listings per host, from a mergeable distinct-count sketch."""
-    return enriched.groupBy("host_id").agg(
-        F.approx_count_distinct("listing_id", APPROX_RSD).cast("bigint").alias("active_listings_approx")
-    )
+    """Estimated distinct booked listings per host: a sketch for large hosts, exact for small."""
+    return distinct_estimate(enriched, ["host_id"], "listing_id", "active_listings_approx")
 
 
 def approx_distinct_guests_by_city_month(enriched: DataFrame) -> DataFrame:
     """Bookings and estimated distinct guests per city and check-in month.
 
-    The estimate is capped by the exact number of bookings with a guest, which bounds the
-    distinct count from above.
+    The estimate (a sketch for large groups, exact for small ones) is capped by the exact
+    number of bookings with a guest, which bounds the distinct count from above.
     """
-    agg = enriched.groupBy("city", month_key("check_in").alias("booking_month")).agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.count("guest_id").alias("__with_guest"),
-        F.approx_count_distinct("guest_id", APPROX_RSD).alias("__approx"),
+    keyed = enriched.select("city", month_key("check_in").alias("booking_month"), "guest_id")
+    counts = keyed.groupBy("city", "booking_month").agg(
+        F.count(F.lit(1)).alias("bookings"), F.count("guest_id").alias("__with_guest")
+    )
+    guests = distinct_estimate(keyed, ["city", "booking_month"], "guest_id", "__approx").select(
+        F.col("city").alias("__c"), F.col("booking_month").alias("__m"), "__approx"
+    )
+    joined = counts.join(
+        guests, counts["city"].eqNullSafe(guests["__c"]) & counts["booking_month"].eqNullSafe(guests["__m"]), "left"
     )
-    return agg.select(
+    return joined.select(
         "city", "booking_month", "bookings",
         F.least(F.col("__approx"), F.col("__with_guest")).cast("bigint").alias("guests_approx"),
     )
