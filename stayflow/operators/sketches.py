@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_RSD = 0.01  # 2^14 registers per group
@@ -21,11 +21,20 @@ EXACT_BELOW = 128  # estimates up to this are replaced by exact counts
 
 
 def distinct_estimate(
-    df: DataFrame, keys: Sequence[str], value: str, name: str, rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    rsd: float = SKETCH_RSD,
+    exact_below: int = EXACT_BELOW,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """``keys`` and ``name``: distinct non-NULL ``value`` per group (NULL keys form a group)."""
+    """``keys``, the ``also`` aggregates and ``name``: distinct non-NULL ``value`` per group
+    (NULL keys form a group).  ``also`` rides on the sketch's aggregate, in the same pass."""
     keys = list(keys)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("__est"))
+    also = list(also)
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("__est"), *also)
+    extra = [c for c in est.columns if c not in (*keys, "__est")]
     small = est.where(F.col("__est") <= exact_below).select(*[F.col(k).alias(f"__k_{k}") for k in keys])
 
     def same(left: DataFrame, right: DataFrame):
@@ -35,4 +44,4 @@ def distinct_estimate(
     exact = small_rows.groupBy(*keys).agg(F.count_distinct(value).alias("__exact"))
     exact = exact.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__exact")
     joined = est.join(exact, same(est, exact), "left")
-    return joined.select(*keys, F.coalesce("__exact", "__est").cast("bigint").alias(name))
+    return joined.select(*keys, *extra, F.coalesce("__exact", "__est").cast("bigint").alias(name))

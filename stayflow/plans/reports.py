@@ -94,16 +94,11 @@ def approx_distinct_guests_by_city_month(enriched: DataFrame) -> DataFrame:
     number of bookings with a guest, which bounds the distinct count from above.
     """
     keyed = enriched.select("city", month_key("check_in").alias("booking_month"), "guest_id")
-    counts = keyed.groupBy("city", "booking_month").agg(
-        F.count(F.lit(1)).alias("bookings"), F.count("guest_id").alias("__with_guest")
+    counted = distinct_estimate(
+        keyed, ["city", "booking_month"], "guest_id", "__approx",
+        also=[F.count(F.lit(1)).alias("bookings"), F.count("guest_id").alias("__with_guest")],
     )
-    guests = distinct_estimate(keyed, ["city", "booking_month"], "guest_id", "__approx").select(
-        F.col("city").alias("__c"), F.col("booking_month").alias("__m"), "__approx"
-    )
-    joined = counts.join(
-        guests, counts["city"].eqNullSafe(guests["__c"]) & counts["booking_month"].eqNullSafe(guests["__m"]), "left"
-    )
-    return joined.select(
+    return counted.select(
         "city", "booking_month", "bookings",
         F.least(F.col("__approx"), F.col("__with_guest")).cast("bigint").alias("guests_approx"),
     )
