@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the rental models, written independently of the Spark plans.
 
-The reference queries read the raw tables as views named ``raw_hosts``, ``raw_listings``,
+These queries read the raw tables as views named ``raw_hosts``, ``raw_listings``,
 ``raw_bookings`` and ``raw_reviews``.  They restate every rule in plain SQL: strict text
 parsing, newest delivery per key by ordering, exact half-up rounding in integer
 arithmetic on hundredths.  Tests run them in DuckDB and compare with the Spark results.
