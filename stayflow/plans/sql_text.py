@@ -136,7 +136,7 @@ LISTING_METRICS_SELECT = (
 def rental_ctes(suffix: str = "", cut: str | None = None) -> str:
     """CTEs for one build: raw (optionally cut at a date), staging, current rows, keyed models.
 
-    Names: ``raw_x{s}``, ``latest_x{s}``, ``stg_x{s}``, ``cur_x{s}``,
+    Names: ``r_x{s}`` (raw), ``latest_x{s}``, ``stg_x{s}``, ``cur_x{s}``,
     ``int_bookings_enriched{s}``, ``int_listings_with_metrics{s}``.
     """
     s = suffix
