@@ -27,6 +27,12 @@ def listings_as_of(spark: SparkSession, data_dir: str, at: str) -> DataFrame:
     return snapshots.listings_as_of(snap_listings(spark, data_dir), at)
 
 
+def hosts_as_of(spark: SparkSession, data_dir: str, at) -> DataFrame:
+    """Hosts as they stood at instant ``at`` (a timestamp column, or ISO text in the session
+    time zone)."""
+    return snapshots.hosts_as_of(snap_hosts(spark, data_dir), at)
+
+
 def bookings_with_listing_version(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = Bronze.at(spark, data_dir)
     snap = snapshots.replay_history(bronze.listings, snapshots.LISTING_SNAPSHOT)

@@ -87,6 +87,16 @@ def listings_as_of(snap: DataFrame, at) -> DataFrame:
     )
 
 
+def hosts_as_of(snap_hosts: DataFrame, at) -> DataFrame:
+    """Every host as it stood at instant ``at``: its superhost flag (read as staging does),
+    rates and listing count as delivered text, and when that version began."""
+    t = at if isinstance(at, Column) else F.lit(at).cast("timestamp")
+    return snap_hosts.where(version_at(snap_hosts, "host_id", t)).select(
+        "host_id", "host_name", "city", "country", parse_flag("superhost").alias("is_superhost"),
+        "response_rate", "acceptance_rate", "total_listings", VALID_FROM,
+    )
+
+
 def bookings_with_listing_version(bookings: DataFrame, snap: DataFrame) -> DataFrame:
     """Each booking with the listing version valid at its arrival (ingestion date, 00:00 UTC).
 
@@ -183,6 +193,12 @@ LISTINGS_AS_OF_SQL = _history_sql(
     "FROM snap_listings WHERE dbt_valid_from <= TIMESTAMP '2024-07-01 00:00:00' "
     "AND (dbt_valid_to IS NULL OR TIMESTAMP '2024-07-01 00:00:00' < dbt_valid_to)"
 )
+HOSTS_AS_OF_SQL = _history_sql(
+    "SELECT host_id, host_name, city, country, coalesce(lower(superhost) = 'true', false) AS is_superhost, "
+    "response_rate, acceptance_rate, total_listings, dbt_valid_from FROM snap_hosts "
+    "WHERE dbt_valid_from <= TIMESTAMP '2024-07-01 00:00:00' "
+    "AND (dbt_valid_to IS NULL OR TIMESTAMP '2024-07-01 00:00:00' < dbt_valid_to)"
+)
 BOOKINGS_WITH_LISTING_VERSION_SQL = _history_sql(
     "SELECT b.booking_id, b.listing_id, b.ingestion_date, b.total_price_usd, v.price_usd AS version_price_usd, "
     "v.room_type AS version_room_type, v.dbt_valid_from AS version_valid_from FROM cur_bookings b "
