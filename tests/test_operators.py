@@ -135,3 +135,18 @@ def test_landing_reader_quoting_blank_lines_and_bad_records(spark):
     assert good[1]["ingestion_date"] == "2025-01-02"
     bad = sorted((r["record_no"], r["field_count"], r["expected_fields"]) for r in malformed_records(records).collect())
     assert bad == [(3, 3, 11), (5, 12, 11)]
+
+
+def test_batch_by_batch_enrichment_equals_a_full_build(spark, data_root):
+    """With listings and hosts fixed, merging bookings run by run gives the full build."""
+    from stayflow.plans.layers import Bronze
+
+    full = Bronze.at(spark, f"{data_root}/sf0.001")
+    static = Bronze(full.hosts, full.listings, full.bookings.limit(0), full.reviews)
+    stored = None
+    for cut in ("2024-03-31", "2024-08-31", "9999-12-31"):
+        bronze = Bronze(static.hosts, static.listings, full.bookings.where(F.col("ingestion_date") <= cut), static.reviews)
+        merged = intermediate.int_bookings_enriched_run(bronze, stored)
+        stored = spark.createDataFrame(merged.collect(), merged.schema)
+    expected = intermediate.int_bookings_enriched(full)
+    assert_same_rows(spark_rows(stored), spark_rows(expected), context="batch by batch")
