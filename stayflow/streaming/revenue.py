@@ -5,10 +5,11 @@ One streaming query lands the three raw streams (tagged with their table) in a
 micro-batch in its metadata log, so a restart from the checkpoint neither loses nor
 repeats a batch, and readers see exactly the committed batches.
 
-The published mart is the revenue mart over the received rows, computed when read with
-the same plan as the batch mart (newest delivery per key, staging, enrichment, one
-aggregate).  It therefore always equals the mart over every row received so far; the
-stream itself does no per-batch rescans of earlier batches.
+The mart is the revenue mart over the received rows, computed with the same plan as the
+batch mart (newest delivery per key, staging, enrichment, one aggregate): read live with
+``published_mart`` it always equals the mart over every row received so far, and
+``publish_mart`` stores it as a table version for consumers.  The stream itself does no
+per-batch rescans of earlier batches.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stayflow.plans import intermediate, marts
 from stayflow.plans.layers import Bronze
 from stayflow.sources.schemas import BOOKINGS, BY_TABLE, HOSTS, LISTINGS, REVIEWS
+from stayflow.sources.tables import list_versions, version_path
 
 TABLE_TAG = "_table"
 STREAMED = (BOOKINGS, LISTINGS, HOSTS)
@@ -81,3 +83,22 @@ def published_mart(spark: SparkSession, state_root: str) -> DataFrame:
     """The revenue mart over every row received by the committed batches."""
     bronze = received(spark, state_root)
     return marts.mart_revenue(intermediate.int_bookings_enriched(bronze), bronze.current.listings)
+
+
+def publish_mart(spark: SparkSession, state_root: str) -> str:
+    """Write the mart over every committed batch as a new version under ``<state>/mart`` for
+    consumers that read tables, and return its folder; readers take the highest version."""
+    root = f"{state_root.rstrip('/')}/mart"
+    done = list_versions(spark, root)
+    path = version_path(root, (done[-1] + 1) if done else 0)
+    published_mart(spark, state_root).write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_published(spark: SparkSession, state_root: str) -> DataFrame:
+    """The most recently published mart version."""
+    root = f"{state_root.rstrip('/')}/mart"
+    done = list_versions(spark, root)
+    if not done:
+        raise RuntimeError("no mart has been published yet")
+    return spark.read.parquet(version_path(root, done[-1]))
