@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from stayflow.operators.incremental import high_water_mark, merge_upsert, newer_than
 from stayflow.plans import intermediate, snapshots
-from stayflow.sources.landing import malformed_records, read_landing, to_bronze_rows
-from stayflow.sources.schemas import BOOKINGS, LISTINGS
+from stayflow.plans.layers import Bronze
+from stayflow.sources.landing import malformed_records, read_bronze, read_landing, to_bronze_rows
+from stayflow.sources.schemas import BOOKINGS, HOSTS, LISTINGS
+from stayflow.streaming.ingest import bronze_path, catch_up_ingest
 from tests.frames import assert_same_rows, spark_rows
 from tests.rows import booking, bronze, listing, raw
 
@@ -139,8 +141,6 @@ def test_landing_reader_quoting_blank_lines_and_bad_records(spark):
 
 def test_batch_by_batch_enrichment_equals_a_full_build(spark, data_root):
     """With listings and hosts fixed, merging bookings run by run gives the full build."""
-    from stayflow.plans.layers import Bronze
-
     full = Bronze.at(spark, f"{data_root}/sf0.001")
     static = Bronze(full.hosts, full.listings, full.bookings.limit(0), full.reviews)
     stored = None
@@ -150,3 +150,16 @@ def test_batch_by_batch_enrichment_equals_a_full_build(spark, data_root):
         stored = spark.createDataFrame(merged.collect(), merged.schema)
     expected = intermediate.int_bookings_enriched(full)
     assert_same_rows(spark_rows(stored), spark_rows(expected), context="batch by batch")
+
+
+def test_catch_up_skips_missing_entity_folders_and_loads_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = os.path.join(root, "landing", "hosts", "ingestion_date=2025-01-01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "h.csv"), "w", newline="") as f:
+        f.write(",".join(HOSTS.columns) + "\nH9,ann,a@x,2020-01-01,Town,Land,true,1,90,80,true\n")
+    state = os.path.join(root, "state")
+    catch_up_ingest(spark, os.path.join(root, "landing"), state)
+    catch_up_ingest(spark, os.path.join(root, "landing"), state)
+    rows = read_bronze(spark, bronze_path(state, "hosts"), "hosts").collect()
+    assert [(r["host_id"], r["ingestion_date"], r["_record_no"]) for r in rows] == [("H9", "2025-01-01", 1)]
