@@ -14,8 +14,11 @@ from stayflow.sources.schemas import ENTITIES
 
 JOBS = [
     models.mart_revenue, models.mart_listings, models.mart_host_performance, models.orphan_reviews,
-    models.approx_active_listings_by_host, quality.quality_report, quality.redelivered_keys,
-    quality.staging_cast_failures, history.snap_listings, history.bookings_with_listing_version,
+    models.approx_active_listings_by_host, models.approx_distinct_guests_by_city_month,
+    models.listings_by_revenue, models.superhost_comparison, models.cancellation_by_city,
+    quality.quality_report, quality.quality_gate, quality.check_unique, quality.check_relationships,
+    quality.redelivered_keys, quality.staging_cast_failures, quality.bronze_partition_counts,
+    history.snap_listings, history.snap_hosts, history.bookings_with_listing_version,
     history.listing_price_changes, history.superhost_changes,
 ]
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
