@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from stayflow.operators.incremental import high_water_mark, merge_upsert, newer_than
 from stayflow.plans import intermediate, snapshots
 from stayflow.plans.layers import Bronze
-from stayflow.sources.landing import malformed_records, read_bronze, read_landing, to_bronze_rows
+from stayflow.sources.landing import (
+    load_records,
+    malformed_records,
+    read_bronze,
+    read_landing,
+    read_quarantine,
+    to_bronze_rows,
+)
 from stayflow.sources.schemas import BOOKINGS, HOSTS, LISTINGS
 from stayflow.streaming.ingest import bronze_path, catch_up_ingest
 from tests.frames import assert_same_rows, spark_rows
@@ -163,3 +170,20 @@ def test_catch_up_skips_missing_entity_folders_and_loads_once(spark):
     catch_up_ingest(spark, os.path.join(root, "landing"), state)
     rows = read_bronze(spark, bronze_path(state, "hosts"), "hosts").collect()
     assert [(r["host_id"], r["ingestion_date"], r["_record_no"]) for r in rows] == [("H9", "2025-01-01", 1)]
+
+
+def test_repeating_a_load_replaces_it(spark):
+    """A retried load (same load id, as a re-run micro-batch) leaves bronze as one load."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = os.path.join(root, "landing", "hosts", "ingestion_date=2025-01-02")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "h.csv"), "w", newline="") as f:
+        f.write(",".join(HOSTS.columns) + "\nH1,ann,a@x,2020-01-01,Town,Land,true,1,90,80,true\nH2,short\n")
+    records = read_landing(spark, os.path.join(root, "landing", "hosts"), "hosts")
+    bronze_dir, quarantine_dir = os.path.join(root, "bronze"), os.path.join(root, "quarantine")
+    for _ in range(2):
+        load_records(records, HOSTS, bronze_dir, quarantine_dir, "load-1")
+    load_records(records, HOSTS, bronze_dir, quarantine_dir, "load-2")
+    loaded = read_bronze(spark, bronze_dir, "hosts")
+    assert sorted((r["_load_id"], r["host_id"]) for r in loaded.collect()) == [("load-1", "H1"), ("load-2", "H1")]
+    assert read_quarantine(spark, quarantine_dir).count() == 2
