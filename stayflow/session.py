@@ -7,6 +7,7 @@ bronze appends) is written under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_shared_root(spark: SparkSession) -> str:
+    """The shared folder; a session on this machine alone gets a temporary one if none is set."""
+    try:
+        return shared_root(spark)
+    except RuntimeError:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return shared_root(spark)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run's state."""
     return f"{shared_root(spark)}/stayflow/{name}-{uuid.uuid4().hex[:12]}"
