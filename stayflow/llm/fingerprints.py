@@ -24,6 +24,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from stayflow.llm.batches import each_text
+
 PRIME = (1 << 31) - 1
 # Four unrelated bases below the prime.
 BASES = (911382323, 972663749, 1543218731, 285310671)
@@ -142,7 +144,7 @@ def fingerprint_likeness(a: str, b: str) -> float:
 
 @F.arrow_udf(StringType())
 def _fingerprint(texts: pa.Array) -> pa.Array:
-    return pa.array([fingerprint_text(t or "") for t in texts.to_pylist()], pa.string())
+    return pa.array([fingerprint_text(t) for t in each_text(texts)], pa.string())
 
 
 @F.arrow_udf(DoubleType())

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from stayflow.llm.batches import ROWS_AT_ONCE, each_text
+
 SPAN = 64
 HIDDEN = 8
 # Spans that go through the network together; their states fit a processor's cache.
@@ -215,14 +218,13 @@ def identify(text: Column, network: Network) -> Column:
 
     @F.arrow_udf(PREDICTION)
     def run(texts: pa.Array) -> pa.Array:
-        texts = [t or "" for t in texts.to_pylist()]
-        known = [i for i, t in enumerate(texts) if LETTER.search(t)]
-        lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        if known:
-            found = network.document_probabilities([texts[i].encode() for i in known])
-            best = found.argmax(axis=1)
-            lang[known] = np.array(network.languages, object)[best]
-            score[known] = np.minimum(found[np.arange(len(best)), best], 1.0)
-        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], ["lang", "score"])
-
-    return run(text)
+        found: list[tuple[str, float]] = []
+        for some in batched(each_text(texts), ROWS_AT_ONCE):
+            shares = network.document_probabilities([t.encode() if LETTER.search(t) else b"" for t in some])
+            for row, best in zip(shares, shares.argmax(axis=1)):
+                found.append((network.languages[best], min(row[best], 1.0)) if row[best] else (UNKNOWN, 0.0))
+        lang, score = zip(*found) if found else ((), ())
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
+
+    # Not repeated for each use: Spark would otherwise run the network again in a filter on its result.
+    return run.asNondeterministic()(text)

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from stayflow.llm.batches import each_text
+
 # How byte-level vocabularies of this kind split texts before merging.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -45,7 +47,7 @@ def tokenize(text: Column, ranks: bytes, end_id: int) -> Column:
     @F.arrow_udf(BinaryType())
     def run(texts: pa.Array) -> pa.Array:
         encode = tokenizer(ranks).encode_ordinary
-        return pa.array([np.array([*encode(t or ""), end_id], "<u4").tobytes() for t in texts.to_pylist()], pa.binary())
+        return pa.array([np.array([*encode(t), end_id], "<u4").tobytes() for t in each_text(texts)], pa.binary())
 
     return run(text)
 

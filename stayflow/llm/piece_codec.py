@@ -25,6 +25,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from stayflow.llm.batches import each_text
+
 SPACE = "▁"
 # Encoded words that a worker process keeps in each of two generations.
 WORDS_KEPT = 400_000
@@ -57,7 +59,7 @@ class PieceCodec:
         if len(self.byte_ids) < 256:
             raise ValueError("the vocabulary has no byte pieces")
         self.written = {i for p, i in self.ids.items() if p[0] == SPACE}
-        self.hidden = {i for i, s in enumerate(self.surface) if not s}
+        self.hidden = np.array([not s for s in self.surface])
         # Pieces that merging never yields are left out of the automaton.
         reachable = {p for p in self.ids if len(p) == 1 or self.merge(p) == [p]}
         self.matches = ahocorasick.Automaton()
@@ -135,12 +137,15 @@ class PieceCodec:
         return self.begin + ids + self.end
 
     def decode(self, ids: bytes) -> str:
-        numbers = np.frombuffer(ids, "<u4").tolist()
-        data = b"".join(map(self.surface.__getitem__, numbers))
-        first = next((i for i in numbers if i not in self.hidden), None)
-        if first in self.written:  # the space put before the first word
-            data = data[1:]
-        return data.decode("utf-8", "each-byte")
+        """The text of packed ids; bytes that make no character become replacement characters."""
+        numbers = np.frombuffer(ids, "<u4")
+        data = []
+        # Control ids are not seen, but bytes on either side of one make no character together.
+        for part in np.split(numbers, np.flatnonzero(self.hidden[numbers])):
+            data.append(b"".join(map(self.surface.__getitem__, part.tolist())).decode("utf-8", "each-byte"))
+        seen = numbers[~self.hidden[numbers]]
+        text = "".join(data)
+        return text[1:] if len(seen) and int(seen[0]) in self.written else text  # the space before the first word
 
 
 class _Packed(dict):
@@ -195,7 +200,7 @@ def encode(text: Column, model: bytes) -> Column:
     @F.arrow_udf(BinaryType())
     def run(texts: pa.Array) -> pa.Array:
         codec = _codec(model)
-        return pa.array([codec.encode(t or "") for t in texts.to_pylist()], pa.binary())
+        return pa.array([codec.encode(t) for t in each_text(texts)], pa.binary())
 
     return run(text)
 

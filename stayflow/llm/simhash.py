@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
+from stayflow.llm.batches import each_text
 from stayflow.llm.components import connected_components
 from stayflow.session import ensure_shared_root
 
@@ -52,7 +53,7 @@ def simhash(text: Column, words: int = 3) -> Column:
 
     @F.arrow_udf(LongType())
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint_words(t or "", words) for t in texts.to_pylist()], pa.int64())
+        return pa.array([fingerprint_words(t, words) for t in each_text(texts)], pa.int64())
 
     return run(text)
 

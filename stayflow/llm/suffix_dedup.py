@@ -29,13 +29,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
-from xxhash import xxh64_digest, xxh64_intdigest
+from xxhash import xxh3_128_digest, xxh64_digest, xxh64_intdigest
+
+from stayflow.llm.batches import each_text
 
 LENGTH = 400
 BLOCK = 104
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0xD6E8FEB86659FD93
 HASHED_AT_ONCE = 1 << 20
+SENT_AT_ONCE = 4096
+SUFFIX = pa.schema([("row", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("lead", pa.binary()), ("stretch", pa.binary())])
 
 KEPT = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())])
 
@@ -82,25 +86,32 @@ def _blocks(length: int):
 def _suffixes(length: int):
     """The suffixes at wanted anchors, each with the stretch that holds all strings of its anchor."""
 
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), SUFFIX.types)), schema=SUFFIX)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sent: Counter[tuple[int, bytes]] = Counter()
+            sent: Counter[bytes] = Counter()
             out: list[tuple] = []
-            for row, text, wanted in zip(batch["row"].to_pylist(), batch["text"], batch["wanted"].to_pylist()):
+            for row, text, wanted in zip(batch["row"].to_pylist(), batch["text"], batch["wanted"]):
+                wanted = wanted.as_py()
                 if not wanted or not text.is_valid:
                     continue
                 data = text.as_buffer().to_pybytes()
                 places = anchored(data, length)
                 for at, first, last in places[np.isin(places[:, 0], wanted)].tolist():
                     stretch = data[first : last + length]
-                    sent[at - first, stretch] += 1
-                    if sent[at - first, stretch] <= 2:
+                    digest = xxh3_128_digest(stretch)  # equal stretches have equal anchors
+                    sent[digest] += 1
+                    if sent[digest] <= 2:
                         out.append((row, first, last + length, data[at : at + BLOCK], stretch))
                     else:
                         out.append((row, first, last + length, xxh64_digest(f"{row} {at}"), None))
-            columns = list(zip(*out)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["row", "start", "end", "lead", "stretch"])
+                if len(out) >= SENT_AT_ONCE:
+                    yield table(out)
+                    out = []
+            if out:
+                yield table(out)
 
     return run
 
@@ -222,8 +233,8 @@ def _cut(text: Column, spans: Column, whole_characters: bool) -> Column:
     @F.arrow_udf(KEPT)
     def run(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = [
-            cut(text.encode() if text else b"", [(s["start"], s["end"]) for s in found or ()], whole_characters)
-            for text, found in zip(texts.to_pylist(), spans.to_pylist())
+            cut(text.encode(), [(s["start"], s["end"]) for s in found.as_py() or ()], whole_characters)
+            for text, found in zip(each_text(texts), spans)
         ]
         columns = zip(*out) if out else ((), (), ())
         kinds = (pa.binary(), pa.int64(), pa.int64())
