@@ -22,6 +22,7 @@ from stayflow.llm import (
     suffix_dedup,
     url_filters,
 )
+from stayflow.llm.batches import short_batches
 
 SHARDS = 16
 URL_RULES = (
@@ -34,6 +35,7 @@ URL_RULES = (
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    short_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -92,7 +94,6 @@ def pack(docs: DataFrame) -> DataFrame:
     """Sequences of at most 1024 tokens, with digests of their ids."""
     ranks = packing.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     ids = docs.select("doc_id", packing.tokenize(F.col("text"), ranks, end_id=0).alias("ids"))
-    ids = ids.withColumn("doc_tokens", (F.octet_length("ids") / 4).cast("long"))
     return packing.pack(ids, longest=1024).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
         F.lit(0).cast("long").alias("offset"), "bucket",

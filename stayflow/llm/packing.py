@@ -24,7 +24,8 @@ from stayflow.llm.batches import each_text
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 PIECES = ArrayType(StructType([
-    StructField("start", LongType()), StructField("length", LongType()), StructField("ids", BinaryType()),
+    StructField("start", LongType()), StructField("length", LongType()),
+    StructField("ids", BinaryType()), StructField("doc_tokens", LongType()),
 ]))
 
 
@@ -69,29 +70,29 @@ def _cut(ids: pa.Array, longest: pa.Array) -> pa.Array:
         for packed, most in zip(ids.to_pylist(), longest.to_pylist()):
             packed = packed or b""
             yield [
-                {"start": s, "length": n, "ids": packed[4 * s : 4 * (s + n)]}
+                {"start": s, "length": n, "ids": packed[4 * s : 4 * (s + n)], "doc_tokens": len(packed) // 4}
                 for s, n in binary_pieces(len(packed) // 4, most)
             ]
 
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())]))
     return pa.array(rows(), kind)
 
 
 def pack(docs: DataFrame, ids: str = "ids", longest: int = 1024) -> DataFrame:
     """Replace the packed ids of each document by its sequences, one row each.
 
-    Adds ``start`` (the document's tokens before the sequence), ``length``, ``bucket`` (the
-    power of two) and ``sequence_id``, which is unique within one run's result.  ``longest``
+    Adds ``start`` (the document's tokens before the sequence), ``length``,
+    ``doc_tokens`` (all of the document's), ``bucket`` (the power of two) and ``sequence_id``, which is unique within one run's result.  ``longest``
     has to be a power of two.  A document without any ids has no sequences.  Input columns with
     these names are replaced.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"longest must be a power of two, not {longest}")
-    made = {ids, "start", "length", "bucket", "sequence_id"}
+    made = {ids, "start", "length", "doc_tokens", "bucket", "sequence_id"}
     rest = [c for c in docs.columns if c not in made]
     pieces = docs.select(*rest, F.explode(_cut(F.col(ids), F.lit(longest))).alias("piece"))
     return pieces.select(
-        *rest, "piece.start", "piece.length", F.col("piece.ids").alias(ids),
+        *rest, "piece.start", "piece.length", F.col("piece.ids").alias(ids), "piece.doc_tokens",
         F.log2("piece.length").cast("int").alias("bucket"),
         F.monotonically_increasing_id().alias("sequence_id"),
     )

@@ -28,6 +28,7 @@ SEED = 42
 MOST_BITS = 3
 # Fingerprints at one anchor that are compared pair by pair; more are searched from one to the next.
 FEW = 32
+ROWS_AT_ONCE = 1 << 16
 
 
 def fingerprint_words(text: str, words: int) -> int:
@@ -124,14 +125,20 @@ def _forest(links: set[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between near fingerprints at the same anchor; rows come sorted by anchor."""
-    held = np.empty((3, 0), np.int64)
-    for batch in _with_end(batches):
-        rows = held if batch is None else np.hstack([held, np.stack([batch[c].to_numpy() for c in ("anchor", "fingerprint", "first")])])
+    held, last = [np.empty((3, 0), np.int64)], False
+    while not last:
+        batch = next(batches, None)
+        last = batch is None
+        if not last:
+            held.append(np.stack([batch[c].to_numpy() for c in ("anchor", "fingerprint", "first")]))
+        if not last and sum(h.shape[1] for h in held) < ROWS_AT_ONCE:
+            continue
+        rows = np.hstack(held)
         if not rows.shape[1]:
             continue
         starts = np.flatnonzero(np.diff(rows[0], prepend=rows[0, 0] - 1))
-        whole = rows.shape[1] if batch is None else starts[-1]  # the last anchor may go on in the next batch
-        held, rows, starts = rows[:, whole:], rows[:, :whole], starts[starts < whole]
+        whole = rows.shape[1] if last else starts[-1]  # the last anchor may go on in the next batch
+        held, rows, starts = [rows[:, whole:]], rows[:, :whole], starts[starts < whole]
         sizes = np.diff(starts, append=whole)
         links: set[tuple[int, int]] = set()
         for start, size in zip(starts[sizes > FEW], sizes[sizes > FEW]):
@@ -145,11 +152,6 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
 def near_duplicates(docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, fingerprint, component_id``: the group of every document.
 

@@ -14,8 +14,8 @@ so only some suffixes are sorted, chosen so that no repeated string is missed:
 * A bucket sorts its suffixes word by word (multikey quicksort: only ties go on to the next word)
   and looks for equal strings among neighbours that share the whole block.
 
-Copies of one passage are thinned out before they are sent: of equal stretches in one batch of
-documents two travel, and the rest are known to be repeated.
+Copies of one passage are thinned out before they are sent: of equal stretches that one task
+meets two travel, and the rest are known to be repeated.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ LENGTH = 400
 BLOCK = 104
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0xD6E8FEB86659FD93
-HASHED_AT_ONCE = 1 << 20
+HASHED_AT_ONCE = 1 << 19
 SENT_AT_ONCE = 4096
 SUFFIX = pa.schema([("row", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("lead", pa.binary()), ("stretch", pa.binary())])
 
@@ -90,8 +90,8 @@ def _suffixes(length: int):
         return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), SUFFIX.types)), schema=SUFFIX)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: Counter[bytes] = Counter()
         for batch in batches:
-            sent: Counter[bytes] = Counter()
             out: list[tuple] = []
             for row, text, wanted in zip(batch["row"].to_pylist(), batch["text"], batch["wanted"]):
                 wanted = wanted.as_py()
