@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.llm import (
@@ -45,22 +45,22 @@ def tokenizer_file(name: str) -> str:
 
 
 def compare_versions(rows: DataFrame) -> DataFrame:
-    """Fingerprints of texts and of their edited versions, and how alike they and their neighbours are.
+    """Fingerprints of texts and of their edited versions, and how alike texts are.
 
-    ``rows`` has ``doc_id, text, edited`` and a ``run`` whose rows stand in the order of ``closing`` and
-    ``doc_id``.  A closing row ends its run: it is compared with the row before it but has no result.
+    ``rows`` has ``doc_id``, ``text``, its ``edited`` version and ``following``, the text of the next
+    document; the text is compared with both.
     """
     prints = rows.select(
-        "doc_id", "run", "closing", F.length("text").cast("long").alias("n_chars"),
+        "doc_id", F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        fingerprints.fingerprint(F.col("text")).alias("fingerprint"),
-        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        *(fingerprints.fingerprint(F.col(c)).alias(name) for c, name in (
+            ("text", "fingerprint"), ("edited", "edited_fingerprint"), ("following", "_following"),
+        )),
     )
-    following = F.lead("fingerprint").over(Window.partitionBy("run").orderBy("closing", "doc_id"))
-    return prints.withColumn("following", following).where("not closing").select(
+    return prints.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprints.likeness(F.col("fingerprint"), F.col("following")).alias("near_next"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("_following")).alias("near_next"),
     )
 
 

@@ -103,13 +103,13 @@ def test_fingerprints_tell_texts_apart_and_measure_likeness(spark):
     assert {r.doc_id: r.p for r in column.collect()} == {i: prints[t] for i, t in enumerate(texts[:30])}
 
 
-def test_compare_versions_looks_at_the_next_row(spark):
+def test_compare_versions(spark):
     rnd = random.Random(4)
     a, b = ("".join(rnd.choice("abcdefgh ") for _ in range(500)) for _ in range(2))
-    made = [(1, 0, False, a, a), (2, 0, False, a, b), (3, 0, True, b, b)]
-    out = jobs.compare_versions(spark.createDataFrame(made, "doc_id long, run int, closing boolean, text string, edited string"))
-    found = {r.doc_id: (r.near_edited, r.near_next) for r in out.collect()}
-    assert found[1] == (1, 1) and found[2][0] < 0.1 and found[2][1] < 0.1 and len(found) == 2
+    made = [(1, a, a, b), (2, a, b, a), (3, "", "", "")]
+    out = jobs.compare_versions(spark.createDataFrame(made, "doc_id long, text string, edited string, following string"))
+    found = {r.doc_id: (r.n_chars, r.near_edited, r.near_next) for r in out.collect()}
+    assert found[1][:2] == (500, 1) and found[1][2] < 0.1 and found[2][1] < 0.1 and found[2][2] == 1 and found[3] == (0, 1, 1)
 
 
 def test_language_network_on_held_out_documents(spark, data_root):
