@@ -62,8 +62,8 @@ def mart_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze = _bronze(spark, data_dir)
-    return marts.mart_revenue(intermediate.int_bookings_enriched(bronze), bronze.current.listings)
+    cur = _bronze(spark, data_dir).current
+    return marts.mart_revenue_in_full(cur.bookings, cur.listings)
 
 
 def mart_host_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +112,21 @@ def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cancellation_by_city(mart_revenue(spark, data_dir))
+
+
+def revenue_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_by_room_type(mart_revenue(spark, data_dir))
+
+
+def booking_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = _bronze(spark, data_dir).current
+    return reports.booking_lead_time(cur.bookings, cur.listings)
+
+
+def monthly_occupied_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_occupied_nights(_bronze(spark, data_dir).current.bookings)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = _bronze(spark, data_dir).current
+    return reports.revenue_reconciliation(cur.bookings, cur.listings, cur.hosts)

@@ -25,6 +25,15 @@ def require_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.where(cond)
 
 
+def spread(dim: DataFrame) -> DataFrame:
+    """Deal a join's smaller side out evenly, whatever it was partitioned by before.
+
+    Current rows come partitioned by their key.  Joined as they are, only the large side would be
+    shuffled, and Spark splits the partition of a hot key only if it shuffles both sides.
+    """
+    return dim.hint("rebalance")
+
+
 def enrich(fact: DataFrame, dim: DataFrame, on: str, cols: Mapping[str, str] | Iterable[str]) -> DataFrame:
     """Left lookup of dimension columns by one key; unmatched facts get NULLs.
 
@@ -32,7 +41,7 @@ def enrich(fact: DataFrame, dim: DataFrame, on: str, cols: Mapping[str, str] | I
     The dimension must hold at most one row per key, else facts fan out.
     """
     mapping = dict(cols) if isinstance(cols, Mapping) else {c: c for c in cols}
-    right = dim.select(F.col(on).alias("__k"), *[F.col(s).alias(d) for s, d in mapping.items()])
+    right = spread(dim.select(F.col(on).alias("__k"), *[F.col(s).alias(d) for s, d in mapping.items()]))
     return fact.join(right, fact[on] == right["__k"], "left").drop("__k")
 
 

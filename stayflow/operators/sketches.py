@@ -1,47 +1,22 @@
-"""Distinct counts that are estimated where groups are large and exact where they are small.
+"""Estimated distinct counts for groups of any size.
 
-A HyperLogLog sketch (``approx_count_distinct``) is mergeable, so it aggregates map-side
-and costs a fixed few kilobytes per group however many rows the group holds.  Spark's
-sketch has no sparse mode, so for small groups two values can share a register and the
-estimate may miss by one or two.  Groups whose estimate is small are therefore counted
-exactly: only their rows take part, their distinct pairs are few by definition, and
-large (possibly hot) groups never enter the exact path.
+A HyperLogLog sketch is mergeable, so it aggregates map-side and costs at most a few kilobytes
+per group however many rows the group holds.  The sketch keeps single values while a group has
+few of them, so small groups are counted exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_RSD = 0.01  # 2^14 registers per group
-EXACT_BELOW = 128  # estimates up to this are replaced by exact counts
+SKETCH_BITS = 14  # 2^14 registers per group, under 1% standard error
 
 
-def distinct_estimate(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    name: str,
-    rsd: float = SKETCH_RSD,
-    exact_below: int = EXACT_BELOW,
-    also: Sequence[Column] = (),
-) -> DataFrame:
+def distinct_estimate(df: DataFrame, keys: Sequence[str], value: str, name: str, also: Sequence[Column] = ()) -> DataFrame:
     """``keys``, the ``also`` aggregates and ``name``: distinct non-NULL ``value`` per group
-    (NULL keys form a group).  ``also`` rides on the sketch's aggregate, in the same pass."""
-    keys = list(keys)
-    also = list(also)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("__est"), *also)
-    extra = [c for c in est.columns if c not in (*keys, "__est")]
-    small = est.where(F.col("__est") <= exact_below).select(*[F.col(k).alias(f"__k_{k}") for k in keys])
-
-    def same(left: DataFrame, right: DataFrame):
-        return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"__k_{k}"]) for k in keys])
-
-    small_rows = df.join(small, same(df, small), "left_semi")
-    exact = small_rows.groupBy(*keys).agg(F.count_distinct(value).alias("__exact"))
-    exact = exact.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__exact")
-    joined = est.join(exact, same(est, exact), "left")
-    return joined.select(*keys, *extra, F.coalesce("__exact", "__est").cast("bigint").alias(name))
+    (NULL keys form a group)."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
+    return df.groupBy(*keys).agg(*also, F.coalesce(estimate, F.lit(0)).cast("bigint").alias(name))

@@ -122,7 +122,7 @@ def assert_valid_rating_range(reviews: DataFrame) -> DataFrame:
 
 def assert_no_orphan_bookings(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     """Bookings whose listing_id equals no listing's."""
-    parents = listings.select(F.col("listing_id").alias("__p")).distinct()
+    parents = listings.select(F.col("listing_id").alias("__p"))
     return bookings.join(parents, bookings["listing_id"] == F.col("__p"), "left_anti").select(
         "booking_id", "listing_id", "total_price_usd"
     )

@@ -92,6 +92,18 @@ def mart_revenue(enriched: DataFrame, listings: DataFrame) -> DataFrame:
     return finish_revenue(revenue_partials(joined, keys))
 
 
+def mart_revenue_in_full(bookings: DataFrame, listings: DataFrame) -> DataFrame:
+    """``mart_revenue`` straight from current bookings and listings.
+
+    Bookings are added up per listing and month before the join, so no listing brings more rows
+    to it than it has months.
+    """
+    month = month_key("check_in").alias("booking_month")
+    places = listings.select("listing_id", "city", "country", "room_type")
+    joined = revenue_partials(bookings, ["listing_id", month]).join(places, "listing_id")
+    return finish_revenue(merge_revenue_partials(joined, ["city", "country", "room_type", "booking_month"]))
+
+
 def host_booking_metrics(enriched: DataFrame) -> DataFrame:
     """Per host over every enriched booking, cancelled ones included."""
     agg = enriched.groupBy("host_id").agg(

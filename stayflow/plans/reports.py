@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.numeric import percent
 from stayflow.functions.temporal import month_key
+from stayflow.operators.relational import enrich
 from stayflow.operators.sketches import distinct_estimate
 
-
-
 def listings_by_revenue(mart_listings: DataFrame) -> DataFrame:
     """Every listing by revenue, highest first (NULLs last); no grouping, no limit."""
     return mart_listings.select("city", "room_type", "total_revenue_usd", "occupancy_rate").orderBy(
@@ -83,15 +82,15 @@ def orphan_reviews(reviews: DataFrame, enriched: DataFrame, listings: DataFrame)
 
 
 def approx_active_listings_by_host(enriched: DataFrame) -> DataFrame:
-    """Estimated distinct booked listings per host: a sketch for large hosts, exact for small."""
+    """Estimated distinct booked listings per host."""
     return distinct_estimate(enriched, ["host_id"], "listing_id", "active_listings_approx")
 
 
 def approx_distinct_guests_by_city_month(enriched: DataFrame) -> DataFrame:
     """Bookings and estimated distinct guests per city and check-in month.
 
-    The estimate (a sketch for large groups, exact for small ones) is capped by the exact
-    number of bookings with a guest, which bounds the distinct count from above.
+    The estimate is capped by the exact number of bookings with a guest, which bounds the
+    distinct count from above.
     """
     keyed = enriched.select("city", month_key("check_in").alias("booking_month"), "guest_id")
     counted = distinct_estimate(
@@ -104,6 +103,75 @@ def approx_distinct_guests_by_city_month(enriched: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_room_type(mart_revenue: DataFrame) -> DataFrame:
+    """Bookings, cancellations and revenue summed per room type and check-in month."""
+    sums = mart_revenue.groupBy("room_type", "booking_month").agg(
+        F.sum("total_bookings").cast("bigint").alias("total_bookings"),
+        F.sum("cancelled_bookings").cast("bigint").alias("cancelled_bookings"),
+        F.sum("total_revenue_usd").cast("decimal(38,2)").alias("total_revenue_usd"),
+    )
+    rate = percent("cancelled_bookings", "total_bookings").cast("decimal(20,2)")
+    return sums.withColumn("cancellation_rate_pct", rate)
+
+
+def booking_lead_time(bookings: DataFrame, listings: DataFrame) -> DataFrame:
+    """Days from creation to check-in per city and check-in month, for every booking status.
+
+    The median is exact: it is taken from a count per number of days, which stays small.
+    """
+    lead = F.date_diff("check_in", F.col("created_at").cast("date"))
+    dated = bookings.select("listing_id", month_key("check_in").alias("booking_month"), lead.alias("lead"))
+    return enrich(dated, listings, "listing_id", ["city"]).groupBy("city", "booking_month").agg(
+        F.count(F.lit(1)).alias("total_bookings"),
+        F.avg("lead").alias("avg_lead_days"),
+        F.percentile("lead", 0.5).alias("median_lead_days"),
+    )
+
+
+def monthly_occupied_nights(bookings: DataFrame) -> DataFrame:
+    """Nights each listing is occupied per calendar month, and nights that are booked twice.
+
+    A stay covers the nights from check-in up to, but not including, check-out.
+    """
+    stays = bookings.where((F.col("booking_status") != "cancelled") & (F.col("check_in") < F.col("check_out")))
+    nights = stays.select("listing_id", F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("night"))
+    booked = nights.groupBy("listing_id", "night").agg(F.count(F.lit(1)).alias("times"))
+    months = booked.groupBy("listing_id", month_key("night").alias("month")).agg(
+        F.sum("times").alias("booked_nights"),
+        F.count(F.lit(1)).alias("occupied_nights"),
+        F.count_if(F.col("times") > 1).alias("double_booked_nights"),
+        F.max(F.dayofmonth(F.last_day("night"))).cast("bigint").alias("days"),
+    )
+    return months.select(
+        "listing_id", "month", "booked_nights", "occupied_nights", "double_booked_nights",
+        percent("occupied_nights", "days").cast("decimal(20,2)").alias("occupied_pct"),
+    )
+
+
+def revenue_reconciliation(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Where the revenue mart and the host mart differ: by status and by missing listing or host.
+
+    The revenue mart leaves out cancelled bookings and unknown listings, the host mart only
+    unknown hosts.  Bookings are added up per listing and host before they meet either table.
+    """
+    price = F.coalesce(F.sum("total_price_usd"), F.lit(0)).cast("decimal(20,2)")
+    sums = bookings.groupBy("booking_status", "listing_id", "host_id").agg(
+        F.count(F.lit(1)).alias("bookings"), price.alias("total_price_usd")
+    )
+    known = enrich(sums, listings.select("listing_id", F.lit(True).alias("_listing")), "listing_id", ["_listing"])
+    known = enrich(known, hosts.select("host_id", F.lit(True).alias("_host")), "host_id", ["_host"])
+    known = known.withColumn("listing_known", F.coalesce("_listing", F.lit(False))).withColumn("host_known", F.coalesce("_host", F.lit(False)))
+    in_revenue = F.col("listing_known") & (F.col("booking_status") != "cancelled")
+
+    def part(condition) -> Column:
+        return F.sum(F.when(condition, F.col("total_price_usd")).otherwise(0)).cast("decimal(20,2)")
+
+    return known.groupBy("booking_status", "listing_known", "host_known").agg(
+        F.sum("bookings").alias("bookings"), part(F.lit(True)).alias("total_price_usd"),
+        part(in_revenue).alias("revenue_mart_usd"), part(F.col("host_known")).alias("host_mart_usd"),
+    )
+
+
 # DuckDB reference SQL over the raw tables (see stayflow.plans.sql_text).
 def _report_sql(select: str) -> str:
     from stayflow.plans.sql_text import hundredths, rhu, with_models
@@ -150,3 +218,31 @@ ORPHAN_REVIEWS_SQL = _report_sql(
     "coalesce(r.listing_id IN (SELECT listing_id FROM cur_listings), false) AS listing_known FROM cur_reviews r "
     "WHERE r.booking_id IS NULL OR r.booking_id NOT IN (SELECT booking_id FROM int_bookings_enriched)"
 )
+REVENUE_BY_ROOM_TYPE_SQL = _report_sql(
+    "SELECT room_type, booking_month, CAST(sum(total_bookings) AS BIGINT) AS total_bookings, "
+    "CAST(sum(cancelled_bookings) AS BIGINT) AS cancelled_bookings, "
+    "CAST(sum(total_revenue_usd) AS DECIMAL(38,2)) AS total_revenue_usd, {rate} AS cancellation_rate_pct "
+    "FROM mart_revenue GROUP BY room_type, booking_month"
+)
+BOOKING_LEAD_TIME_SQL = _report_sql(
+    "SELECT l.city, strftime(b.check_in, '%Y-%m') AS booking_month, count(*) AS total_bookings, "
+    "avg(date_diff('day', CAST(b.created_at AS DATE), b.check_in)) AS avg_lead_days, "
+    "CAST(median(date_diff('day', CAST(b.created_at AS DATE), b.check_in)) AS DOUBLE) AS median_lead_days "
+    "FROM cur_bookings b LEFT JOIN cur_listings l ON b.listing_id = l.listing_id GROUP BY ALL"
+)
+MONTHLY_OCCUPIED_NIGHTS_SQL = _report_sql(
+    "SELECT listing_id, strftime(night, '%Y-%m') AS month, CAST(sum(times) AS BIGINT) AS booked_nights, "
+    "count(*) AS occupied_nights, count(*) FILTER (times > 1) AS double_booked_nights, "
+    "round(CAST(count(*) * 100 AS DECIMAL(18,6)) / max(day(last_day(night))), 2) AS occupied_pct FROM ("
+    "SELECT listing_id, night, count(*) AS times FROM ("
+    "SELECT listing_id, CAST(unnest(generate_series(check_in, check_out - 1, INTERVAL 1 DAY)) AS DATE) AS night "
+    "FROM cur_bookings WHERE booking_status <> 'cancelled' AND check_in < check_out) GROUP BY ALL) "
+    "GROUP BY listing_id, strftime(night, '%Y-%m')"
+)
+REVENUE_RECONCILIATION_SQL = _report_sql(
+    "SELECT booking_status, listing_known, host_known, count(*) AS bookings, coalesce(sum(total_price_usd), 0) AS total_price_usd, "
+    "coalesce(sum(total_price_usd) FILTER (listing_known AND booking_status <> 'cancelled'), 0) AS revenue_mart_usd, "
+    "coalesce(sum(total_price_usd) FILTER (host_known), 0) AS host_mart_usd FROM ("
+    "SELECT *, coalesce(listing_id IN (SELECT listing_id FROM cur_listings), false) AS listing_known, "
+    "coalesce(host_id IN (SELECT host_id FROM cur_hosts), false) AS host_known FROM cur_bookings) GROUP BY ALL"
+)

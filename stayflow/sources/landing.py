@@ -73,8 +73,11 @@ def relative_path(uri: Column) -> Column:
 
 
 def field_count(raw_record: Column) -> Column:
-    """Fields in one CSV record's raw text: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(raw_record, r'"(?:[^"]|"")*+"', "")
+    """Fields in one CSV record's raw text: commas outside quoted fields, plus one.
+
+    A quote opens a field only where one starts; elsewhere it is text.
+    """
+    unquoted = F.regexp_replace(raw_record, r'(^|,)"(?:[^"]|"")*+"', "$1")
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)
 
 
@@ -83,7 +86,7 @@ def reader(spark: SparkSession, entity: Entity, streaming: bool = False):
     r = r.schema(csv_schema(entity)).options(**CSV_OPTIONS)
     if streaming:
         # Keep listing every file however old its timestamp is relative to the newest one.
-        r = r.option("maxFileAge", "3650d")
+        r = r.option("maxFileAge", "106751991167d")
     return r
 
 
@@ -114,11 +117,9 @@ def number_records(df: DataFrame, entity: Entity) -> DataFrame:
     """
     expected = len(entity.columns)
     fields = F.when(F.col(CORRUPT).isNotNull(), field_count(F.col(CORRUPT))).otherwise(F.lit(expected))
-    # A record is malformed when its field count is wrong, or when its first field holds
-    # the NUL character (never valid text).  Reading the first field here also keeps every
-    # plan over these records parsing fields, which Spark requires when the corrupt-record
-    # column is read.
-    malformed = F.col(CORRUPT).isNotNull() | F.coalesce(F.col(entity.key).contains(CSV_NULL_MARKER), F.lit(False))
+    # Spark refuses to read the corrupt-record column alone.  The second condition is never
+    # true; it keeps every plan over these records parsing a field as well.
+    malformed = F.col(CORRUPT).isNotNull() | F.coalesce(F.length(entity.key) < 0, F.lit(False))
     starts = df.groupBy(F.col("file_path").alias("__f")).agg(F.min("__scan_order").alias("__first"))
     numbered = df.join(starts, df["file_path"] == starts["__f"], "inner")
     return numbered.select(

@@ -187,3 +187,40 @@ def test_repeating_a_load_replaces_it(spark):
     loaded = read_bronze(spark, bronze_dir, "hosts")
     assert sorted((r["_load_id"], r["host_id"]) for r in loaded.collect()) == [("load-1", "H1"), ("load-2", "H1")]
     assert read_quarantine(spark, quarantine_dir).count() == 2
+
+
+def test_repeated_snapshot_runs_never_corrupt_history(spark):
+    first = [listing("L1", price_usd="100", ingestion_date="2024-01-01"), listing("L2", ingestion_date="2024-01-01")]
+    rows = [*first, listing("L1", price_usd="120", ingestion_date="2024-01-02")]
+    spec = snapshots.LISTING_SNAPSHOT
+    history = _replay_step_by_step(spark, rows, spec)
+    before = spark_rows(history)
+    # An earlier date again: later changes exist, so nothing moves.
+    assert_same_rows(spark_rows(snapshots.snapshot_run(history, raw(spark, LISTINGS, rows), spec, "2024-01-01")), before)
+    # The latest date again with a newer price: as if it had run once, with that price.
+    more = [*rows, listing("L1", price_usd="130", ingestion_date="2024-01-02"), listing("L3", ingestion_date="2024-01-02")]
+    again = snapshots.snapshot_run(history, raw(spark, LISTINGS, more), spec, "2024-01-02")
+    assert_same_rows(spark_rows(again), spark_rows(_replay_step_by_step(spark, more, spec)))
+    # The latest date again after the change was taken back: the first version is open again.
+    undone = snapshots.snapshot_run(history, raw(spark, LISTINGS, first), spec, "2024-01-02")
+    assert_same_rows(spark_rows(undone), spark_rows(_replay_step_by_step(spark, first, spec)))
+
+
+def test_nul_characters_bare_quotes_and_old_files(spark):
+    """A NUL in the key is kept, quotes inside a field are text, and files of any age load."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = os.path.join(root, "hosts", "ingestion_date=2024-01-01")
+    os.makedirs(folder)
+    header = ",".join(HOSTS.columns)
+    for name, key, age in (("a.csv", "H1", None), ("b.csv", "H\x002", 0)):
+        path = os.path.join(folder, name)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(f'{header}\n{key}{"," * (len(HOSTS.columns) - 1)}\nH9,5" wide,6" high\n')
+        if age is not None:
+            os.utime(path, (age, age))
+        state = os.path.join(root, "state")
+        catch_up_ingest(spark, root, state)
+    bronze_rows = read_bronze(spark, bronze_path(state, HOSTS), HOSTS).collect()
+    assert sorted(r["host_id"] for r in bronze_rows) == ["H\x002", "H1"]
+    records = read_landing(spark, folder, HOSTS)
+    assert {(r["record_no"], r["field_count"]) for r in malformed_records(records).collect()} == {(2, 3)}

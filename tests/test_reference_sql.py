@@ -30,6 +30,10 @@ CASES = {
     "host_tier_summary": (models.host_tier_summary, reports.HOST_TIER_SUMMARY_SQL),
     "revenue_by_month": (models.revenue_by_month, reports.REVENUE_BY_MONTH_SQL),
     "cancellation_by_city": (models.cancellation_by_city, reports.CANCELLATION_BY_CITY_SQL),
+    "revenue_by_room_type": (models.revenue_by_room_type, reports.REVENUE_BY_ROOM_TYPE_SQL),
+    "booking_lead_time": (models.booking_lead_time, reports.BOOKING_LEAD_TIME_SQL),
+    "monthly_occupied_nights": (models.monthly_occupied_nights, reports.MONTHLY_OCCUPIED_NIGHTS_SQL),
+    "revenue_reconciliation": (models.revenue_reconciliation, reports.REVENUE_RECONCILIATION_SQL),
     "orphan_reviews": (models.orphan_reviews, reports.ORPHAN_REVIEWS_SQL),
     "check_not_null": (quality.check_not_null, checks.CHECK_NOT_NULL_SQL),
     "check_unique": (quality.check_unique, checks.CHECK_UNIQUE_SQL),
@@ -51,7 +55,8 @@ CASES = {
     "superhost_changes": (history.superhost_changes, snapshots.SUPERHOST_CHANGES_SQL),
     "late_landing_files": (landing.late_landing_files, landing_audits.LATE_LANDING_FILES_SQL),
 }
-ORDERED = {"listing_price_history"}
+# Ranked reports: their sort columns have to come in the same order (ties may not).
+RANKED = {"listings_by_revenue": ["total_revenue_usd"], "monthly_revenue_trend": ["booking_month", "total_revenue_usd"]}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -63,6 +68,14 @@ def test_matches_reference_sql(spark, data_root, name, folder):
     assert_same_rows(spark_rows(job(spark, data_dir)), duck_rows(con, sql), context=f"{name} on {folder}")
 
 
+@pytest.mark.parametrize("name", sorted(RANKED))
+def test_ranked_reports_are_ordered(spark, data_root, name):
+    job, sql = CASES[name]
+    ranks = RANKED[name]
+    got = spark_rows(job(spark, f"{data_root}/odd").select(*ranks))
+    assert_same_rows(got, duck_rows(duck(f"{data_root}/odd"), f"SELECT {', '.join(ranks)} FROM ({sql})"), ordered=True, context=name)
+
+
 def test_price_history_is_ordered(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     listing = duck(data_dir).execute("SELECT listing_id FROM raw_listings GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1").fetchone()[0]

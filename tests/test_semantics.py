@@ -171,3 +171,9 @@ def test_quality_report_has_58_checks_and_gate_ignores_raw_repeats(spark):
     assert ("raw_hosts", "unique") in failed
     gate = _one(checks.quality_gate(report))
     assert gate["checks_run"] == 58 and gate["checks_failed"] >= 1
+
+
+def test_a_line_break_makes_text_no_number_and_no_date(spark):
+    df = spark.createDataFrame([("12\n", "2024-01-02\n"), ("12", "2024-01-02")], "n string, d string")
+    typed = df.select(safe_decimal("n", 10, 2), safe_integer("n"), safe_date("d")).collect()
+    assert tuple(typed[0]) == (None, None, None) and None not in tuple(typed[1])

@@ -9,9 +9,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from stayflow.operators.dedup import latest_per_key
+from stayflow.operators.relational import enrich
 from stayflow.plans import intermediate, marts
 from stayflow.plans.layers import Bronze
-from stayflow.session import RECOMMENDED_CONF
 from stayflow.sources.schemas import BOOKINGS, HOSTS, LISTINGS, REVIEWS
 from tests.rows import booking, host, listing, raw
 
@@ -54,6 +54,24 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark):
     assert "partial_count(distinct" in host_plan or "partial_count(" in host_plan
 
 
-def test_sessions_split_skewed_joins():
-    assert RECOMMENDED_CONF["spark.sql.adaptive.enabled"] == "true"
-    assert RECOMMENDED_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
+def test_the_partition_of_a_hot_key_is_split(spark):
+    """Lookups of current rows, with small partitions and without broadcasts."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        cur = _skewed(spark).current
+        bookings = spark.range(30_000).select(
+            F.col("id"), F.when(F.col("id") % 3 > 0, "HOT").otherwise(F.concat(F.lit("L"), F.col("id") % 50)).alias("listing_id")
+        ).repartition(8)
+        joined = enrich(bookings, cur.listings, "listing_id", ["city"])
+        assert joined.where("city = 'Town'").count() == 30_000
+        joined.collect()
+        assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
