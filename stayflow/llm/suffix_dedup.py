@@ -16,6 +16,10 @@ so only some suffixes are sorted, chosen so that no repeated string is missed:
 
 Copies of one passage are thinned out before they are sent: of equal stretches that one task
 meets two travel, and the rest are known to be repeated.
+
+A passage that very many documents share has as many different stretches at its two ends, all
+behind one block.  Such a block is not left to one bucket: its strings travel one by one, ordered by
+their own digests, which spreads them over all buckets.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -39,6 +44,10 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0xD6E8FEB86659FD93
 HASHED_AT_ONCE = 1 << 19
 SENT_AT_ONCE = 4096
+# Places of one block up to which their stretches meet in one bucket, as about half a megabyte.
+CROWDED = 1024
+# Digests that a task remembers for thinning out copies; it then starts anew and sends some more.
+REMEMBERED = 1 << 19
 SUFFIX = pa.schema([("row", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("lead", pa.binary()), ("stretch", pa.binary())])
 
 KEPT = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())])
@@ -83,33 +92,55 @@ def _blocks(length: int):
     return run
 
 
-def _suffixes(length: int):
-    """The suffixes at wanted anchors, each with the stretch that holds all strings of its anchor."""
+def _suffixes(length: int, text_col: str):
+    """The suffixes at wanted anchors, each with the stretch that holds all strings of its anchor.
+
+    Behind a crowded block each string is a row of its own, with its digest and an empty stretch.
+    What is known to be repeated has no stretch.
+    """
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), SUFFIX.types)), schema=SUFFIX)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: Counter[bytes] = Counter()
+
+        def enough(digest: bytes) -> bool:
+            sent[digest] += 1
+            return sent[digest] > 2
+
         for batch in batches:
             out: list[tuple] = []
-            for row, text, wanted in zip(batch["row"].to_pylist(), batch["text"], batch["wanted"]):
-                wanted = wanted.as_py()
+            for row, text, wanted, crowded in zip(batch["_row"].to_pylist(), batch[text_col], batch["_wanted"], batch["_crowded"]):
+                wanted, crowded = wanted.as_py(), set(crowded.as_py() or ())
                 if not wanted or not text.is_valid:
                     continue
                 data = text.as_buffer().to_pybytes()
                 places = anchored(data, length)
                 for at, first, last in places[np.isin(places[:, 0], wanted)].tolist():
                     stretch = data[first : last + length]
-                    digest = xxh3_128_digest(stretch)  # equal stretches have equal anchors
-                    sent[digest] += 1
-                    if sent[digest] <= 2:
+                    if enough(b"+" + xxh3_128_digest(stretch)):  # equal stretches have equal anchors
+                        out.append((row, first, last + length, xxh64_digest(f"{row} {at}"), None))
+                    elif at not in crowded:
                         out.append((row, first, last + length, data[at : at + BLOCK], stretch))
                     else:
-                        out.append((row, first, last + length, xxh64_digest(f"{row} {at}"), None))
-                if len(out) >= SENT_AT_ONCE:
-                    yield table(out)
-                    out = []
+                        known = None
+                        for start in range(first, last + 1):
+                            digest = xxh3_128_digest(data[start : start + length])
+                            if enough(digest):
+                                known = start if known is None else known
+                                continue
+                            out.append((row, start, start + length, digest, b""))
+                            if known is not None:
+                                out.append((row, known, start - 1 + length, digest, None))
+                                known = None
+                        if known is not None:
+                            out.append((row, known, last + length, xxh64_digest(f"{row} {at}"), None))
+                    if len(sent) > REMEMBERED:
+                        sent.clear()
+                    if len(out) >= SENT_AT_ONCE:
+                        yield table(out)
+                        out = []
             if out:
                 yield table(out)
 
@@ -160,19 +191,33 @@ def string_hashes(stretches: list[bytes], length: int) -> np.ndarray:
     return (sums[starts + length] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), size)[starts]
 
 
+def _equal_leads(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings whose digest another one has too."""
+    digests = b"".join(lead for batch in batches for lead in batch["lead"].to_pylist())
+    if digests:
+        order, run_of = multikey_runs(np.frombuffer(digests, ">u8").reshape(-1, 2))
+        again = np.sort(order[np.bincount(run_of)[run_of] > 1])
+        found = pa.Table.from_batches(batches).select(["row", "start", "end"]).take(pa.array(again))
+        yield from found.to_batches()
+
+
 def _repeats(length: int):
     """Repeated strings among the suffixes of one bucket, as spans of their documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, first, leads, stretches = [], [], [], []
+        single: list[pa.RecordBatch] = []
         for batch in batches:
-            sent = batch.filter(batch["stretch"].is_valid())
+            sizes = pc.binary_length(batch["stretch"])
+            sent = batch.filter(pc.greater(sizes, 0))
+            single.append(batch.filter(pc.equal(sizes, 0)).select(["row", "start", "end", "lead"]))
             known = batch.filter(batch["stretch"].is_null())
             yield known.select(["row", "start", "end"])
             rows.append(sent["row"].to_numpy())
             first.append(sent["start"].to_numpy())
             leads += sent["lead"].to_pylist()
             stretches += sent["stretch"].to_pylist()
+        yield from _equal_leads(single)
         if not stretches:
             return
         rows, first = np.concatenate(rows), np.concatenate(first)
@@ -258,10 +303,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text"
     texts = numbered.select(F.col("_row").alias("row"), F.col(text_col).alias("text"))
     blocks = texts.mapInArrow(_blocks(length), "row long, at int, block long")
     twice = blocks.groupBy("block").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = blocks.join(twice.repartition("n", "block"), "block").groupBy("row").agg(F.collect_set("at").alias("wanted"))
+    wanted = blocks.join(twice.repartition("n", "block"), "block").groupBy(F.col("row").alias("_row")).agg(
+        F.collect_set("at").alias("_wanted"), F.collect_set(F.when(F.col("n") > CROWDED, F.col("at"))).alias("_crowded")
+    )
+    # Both joins take all columns, so that Spark shuffles the texts once and reads them twice.
     spans = (
-        texts.join(wanted, "row", "left")
-        .mapInArrow(_suffixes(length), "row long, start long, end long, lead binary, stretch binary")
+        numbered.join(wanted, "_row", "left")
+        .mapInArrow(_suffixes(length, text_col), "row long, start long, end long, lead binary, stretch binary")
         .repartitionByRange("lead")
         .mapInArrow(_repeats(length), "row long, start long, end long")
         .groupBy(F.col("row").alias("_at")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from stayflow.llm import suffix_dedup
 from stayflow.llm.suffix_dedup import cut, remove_repeats
 
 LENGTH = 120
@@ -40,8 +41,9 @@ def made_up_texts() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("partitions", [1, 5])
-def test_equals_a_count_of_every_string(spark, partitions):
+@pytest.mark.parametrize(("partitions", "crowded"), [(1, 1024), (5, 1024), (1, 1), (5, 3)])
+def test_equals_a_count_of_every_string(spark, monkeypatch, partitions, crowded):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
     texts = made_up_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(partitions)
     found = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeats(docs, LENGTH).collect()}
