@@ -6,9 +6,10 @@ are doubled.  An unquoted empty field is NULL while a quoted empty field is the
 string, so the reader's NULL marker is a character that never occurs in text.
 
 Spark's CSV reader parses each file in one task (quoted fields may span lines, so a
-file cannot be split), skips blank lines, and flags a record whose field count differs
-from the header's through the corrupt-record column.  Records are numbered per file from
-their consecutive scan positions.
+file cannot be split), skips blank lines, and keeps the raw text of a record whose field
+count differs from the schema's.  Records are numbered per file from their consecutive scan
+positions.  The header is read as each file's first record, since its own width decides which
+records are malformed: files with fewer trailing columns, or more, load all the same.
 
 Every bronze load carries a load id and is written with dynamic partition overwrite on
 ``(ingestion_date, _load_id)``: repeating a load (a retried stream micro-batch) rewrites
@@ -37,7 +38,7 @@ RECORD_NO = "_record_no"
 LOAD_ID = "_load_id"
 
 CSV_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
@@ -107,32 +108,33 @@ def with_scan_order(df: DataFrame) -> DataFrame:
 
 
 def number_records(df: DataFrame, entity: Entity) -> DataFrame:
-    """Records numbered from 1 per file in file order; malformed ones flagged with their field count.
+    """Records numbered from 1 per file in file order; those unlike their file's header are malformed.
 
     A file is parsed whole by one task, in order, so its records carry consecutive scan
-    positions: the record number is the position minus the file's first position, plus
-    one.  Only the first position per file (one small row per file) is aggregated and
-    joined back; the records themselves are never shuffled or sorted, however large a
+    positions: the record number is the position minus that of the header.  Only the header's
+    position and width (one small row per file) are aggregated and joined back; the records themselves are never shuffled or sorted, however large a
     single file is.
     """
-    expected = len(entity.columns)
-    fields = F.when(F.col(CORRUPT).isNotNull(), field_count(F.col(CORRUPT))).otherwise(F.lit(expected))
     # Spark refuses to read the corrupt-record column alone.  The second condition is never
     # true; it keeps every plan over these records parsing a field as well.
-    malformed = F.col(CORRUPT).isNotNull() | F.coalesce(F.length(entity.key) < 0, F.lit(False))
-    starts = df.groupBy(F.col("file_path").alias("__f")).agg(F.min("__scan_order").alias("__first"))
-    numbered = df.join(starts, df["file_path"] == starts["__f"], "inner")
+    other_width = F.col(CORRUPT).isNotNull() | F.coalesce(F.length(entity.key) < 0, F.lit(False))
+    fields = F.when(other_width, field_count(F.col(CORRUPT))).otherwise(F.lit(len(entity.columns)))
+    headers = df.groupBy(F.col("file_path").alias("__f")).agg(
+        F.min("__scan_order").alias("__header"), F.min_by(fields, "__scan_order").alias("__width")
+    )
+    numbered = df.join(headers, df["file_path"] == headers["__f"], "inner").where("__scan_order > __header")
+    written = F.to_csv(F.struct(*entity.columns), {"escape": '"'})
     return numbered.select(
         F.lit(entity.name).alias("entity"),
         "file_path",
-        (F.col("__scan_order") - F.col("__first") + 1).cast("bigint").alias("record_no"),
+        (F.col("__scan_order") - F.col("__header")).cast("bigint").alias("record_no"),
         "ingestion_date",
         *entity.columns,
         F.when(F.col(entity.key) != "", F.col(entity.key)).alias("record_key"),
-        malformed.alias("malformed"),
+        (fields != F.col("__width")).alias("malformed"),
         fields.cast("bigint").alias("field_count"),
-        F.lit(expected).cast("bigint").alias("expected_fields"),
-        F.col(CORRUPT).alias("raw_record"),
+        F.col("__width").cast("bigint").alias("expected_fields"),
+        F.coalesce(F.col(CORRUPT), written).alias("raw_record"),
     )
 
 

@@ -224,3 +224,20 @@ def test_nul_characters_bare_quotes_and_old_files(spark):
     assert sorted(r["host_id"] for r in bronze_rows) == ["H\x002", "H1"]
     records = read_landing(spark, folder, HOSTS)
     assert {(r["record_no"], r["field_count"]) for r in malformed_records(records).collect()} == {(2, 3)}
+
+
+def test_landing_files_are_read_by_their_own_header(spark, tmp_path):
+    """Made-up files with fewer and more columns than the entity has."""
+    names = ["listing_id", *(f"c{i}" for i in range(30))]
+    width = len(LISTINGS.columns)
+    for change in (-1, 0, 1):
+        folder = tmp_path / "listings" / "ingestion_date=2025-01-01"
+        folder.mkdir(parents=True, exist_ok=True)
+        rows = [names[: width + change], *(["x"] * (width + change + extra) for extra in (0, -1, 1))]
+        (folder / f"{change}.csv").write_text("".join(",".join(row) + "\n" for row in rows))
+    found = read_landing(spark, str(tmp_path / "listings"), LISTINGS).orderBy("file_path", "record_no").collect()
+    assert len(found) == 9
+    for r in found:
+        own = width + int(r.file_path.rsplit("/", 1)[1].removesuffix(".csv"))
+        assert (r.expected_fields, r.field_count) == (own, own + (0, -1, 1)[r.record_no - 1])
+        assert r.malformed == (r.record_no > 1)
