@@ -43,7 +43,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of power-of-two lengths."""
+    """Training sequences of power-of-two lengths, each with its token ids."""
     short_batches(spark)
     return jobs.pack(docs)
 

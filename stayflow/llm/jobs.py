@@ -91,18 +91,18 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    """Sequences of at most 1024 tokens, with digests of their ids."""
+    """Sequences of at most 1024 tokens, with their ids."""
     ranks = packing.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     ids = docs.select("doc_id", packing.tokenize(F.col("text"), ranks, end_id=0).alias("ids"))
-    return packing.pack(ids, longest=1024).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
-        F.lit(0).cast("long").alias("offset"), "bucket",
-    )
+    return packing.pack(ids, longest=1024)
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as training sequences of power-of-two lengths."""
-    return pack(table(spark, data_dir, "documents"))
+    """All documents as training sequences of power-of-two lengths, with digests of their ids."""
+    return pack(table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+        F.lit(0).cast("long").alias("offset"), "bucket",
+    )
 
 
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
