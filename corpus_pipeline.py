@@ -27,11 +27,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep one document of each near-duplicate group: the one with the smallest id, null ids last.
+
+    Ids may be missing or occur twice, so rows are told apart by a hash of all their columns.
+    """
     short_batches(spark)
-    groups = simhash.near_duplicates(docs, words=3)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = simhash.near_duplicates(rows, words=3, id_col="_row", more=["doc_id"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ either of them, so comparing the fingerprints at each anchor finds every link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -152,15 +152,17 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def near_duplicates(docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, fingerprint, component_id``: the group of every document.
+def near_duplicates(
+    docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_col: str = "text", more: Sequence[str] = (),
+) -> DataFrame:
+    """``id_col, fingerprint, component_id``: the group of every document, after the columns ``more``.
 
     Documents are linked if their fingerprints differ in at most three bits; a group holds all
     that links reach, and is named by its smallest id.  Ids are whole numbers.  A document
     with a null id belongs to its group but does not name it (null if no other does).
     """
     ensure_shared_root(docs.sparkSession)
-    prints = docs.select(F.col(id_col), simhash(F.col(text_col), words).alias("fingerprint")).checkpoint()
+    prints = docs.select(*more, F.col(id_col), simhash(F.col(text_col), words).alias("fingerprint")).checkpoint()
     # Equal fingerprints are one point, so copies cost nothing from here on.
     points = prints.groupBy("fingerprint").agg(F.min(id_col).cast("long").alias("first")).checkpoint()
     sent = points.where("first is not null").mapInArrow(_send, "anchor long, fingerprint long, first long")
@@ -170,5 +172,5 @@ def near_duplicates(docs: DataFrame, words: int = 3, id_col: str = "doc_id", tex
         F.col("fingerprint").alias("_point"), F.coalesce("component", "first").alias("component_id")
     )
     return prints.join(named.repartition("component_id", "_point"), F.col("fingerprint") == F.col("_point")).select(
-        id_col, "fingerprint", "component_id"
+        *more, id_col, "fingerprint", "component_id"
     )

@@ -27,3 +27,15 @@ def test_packed_sequences_hold_the_texts(spark):
         found[r.doc_id] += tokenizer.decode(np.frombuffer(r.ids, "<u4").tolist())
     end = tokenizer.decode([0])
     assert found == {i: t + end for i, t in texts.items()}
+
+
+def test_one_of_each_group_of_copies_stays(spark):
+    words = [" ".join(f"{w}{i}" for i in range(200)) for w in "abcde"]
+    # Made up: rows delivered twice, copies without an id, and an id that two different texts share.
+    rows = [(1, words[0]), (1, words[0]), (None, words[0]), (2, words[1]), (3, words[1]), (None, words[2]), (None, words[2]), (4, words[3]), (4, words[4])]
+    docs = documents(spark, rows).repartition(3)
+    kept = corpus_pipeline.without_near_copies(spark, docs, "")
+    expected = {(1, words[0]), (2, words[1]), (None, words[2]), (4, words[3]), (4, words[4])}
+    for stage in (kept, corpus_pipeline.without_repeated_passages(spark, kept, "")):
+        found = [(r.doc_id, r.text) for r in stage.collect()]
+        assert len(found) == len(expected) and set(found) == expected
