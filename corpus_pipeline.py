@@ -18,9 +18,14 @@ LEAST_SCORE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents without letters or with no clear language; fill in missing languages."""
+    """Reject documents without letters or with no clear language; fill in missing languages.
+
+    If no document has a language, there is none to learn: all with letters stay, without a language.
+    """
     short_batches(spark)
     network = language_id.fit(docs)
+    if not network.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_id.identify(F.col("text"), network))
     kept = found.where((F.col("_found.lang") != language_id.UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE))
     return kept.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)

@@ -119,7 +119,8 @@ class Network:
     weights: list[np.ndarray]  # inputs and recurrent weights forwards, the same backwards, output, output bias
 
     def __post_init__(self):
-        self.ahead, self.back = Scan(*self.weights[:2]), Scan(*self.weights[2:4])
+        if self.languages:
+            self.ahead, self.back = Scan(*self.weights[:2]), Scan(*self.weights[2:4])
 
     def position_probabilities(self, bytes_in: np.ndarray) -> np.ndarray:
         """Language probabilities of every byte: (languages, steps, spans)."""
@@ -196,7 +197,8 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     """Train on at most ``per_language`` excerpts of each language, ``excerpt`` characters each.
 
     Documents and the places of their excerpts are chosen by hashes, so the choice is repeatable and
-    spread over the table.  Rows with a null text or language are left out.
+    spread over the table.  Rows with a null text or language are left out; if none are left, the
+    network knows no languages.
     """
     text, at = F.col(text_col), F.xxhash64(id_col, F.lit("excerpt"))
     chosen = labelled.where(F.col(lang_col).isNotNull() & text.isNotNull()).select(
@@ -206,15 +208,18 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     rows = chosen.withColumn("place", place).where(F.col("place") <= per_language).orderBy("lang", "place").collect()
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        return Network([], [])
     return train([r.text for r in rows], [r.lang for r in rows])
 
 
 def identify(text: Column, network: Network) -> Column:
     """Language (``lang``) and its probability (``score``) of a text column.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0, and so is every text for a
+    network that knows no languages.
     """
+    if not network.languages:
+        return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
 
     @F.arrow_udf(PREDICTION)
     def run(texts: pa.Array) -> pa.Array:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stayflow.llm import packing
+from stayflow.llm import language_id, packing
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -39,3 +41,15 @@ def test_one_of_each_group_of_copies_stays(spark):
     for stage in (kept, corpus_pipeline.without_repeated_passages(spark, kept, "")):
         found = [(r.doc_id, r.text) for r in stage.collect()]
         assert len(found) == len(expected) and set(found) == expected
+
+
+@pytest.mark.parametrize("stage", [f for _, f in corpus_pipeline.STAGES])
+def test_stages_take_an_empty_table(spark, stage):
+    assert stage(spark, documents(spark, []), "").collect() == []
+
+
+def test_documents_stay_if_none_has_a_language(spark):
+    docs = documents(spark, [(1, "some words"), (2, "12 %"), (3, None)]).withColumn("lang", F.lit(None).cast("string"))
+    assert [(r.doc_id, r.lang) for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [(1, None)]
+    found = docs.select(language_id.identify(F.col("text"), language_id.fit(docs)).alias("l")).collect()
+    assert [tuple(r.l) for r in found] == [("und", 0.0)] * 3
