@@ -5,7 +5,7 @@ as good or bad per host, and each level's rate is shrunk towards the level above
 registered domain, public suffix) with a beta prior whose strength is fitted to how much the
 members of a level differ.  A host is blocked if even the favourable bound of its posterior rate
 of bad pages is above the limit, so hosts with few labels follow their domain and are not
-blocked by chance.
+blocked by chance.  A host without labels is judged by its domain's bound, or else its suffix's.
 """
 
 from __future__ import annotations
@@ -63,6 +63,11 @@ def registered_domain(host: Column, suffixes: Sequence[str] = LONG_SUFFIXES) ->
     return F.when(long, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
 
 
+def suffix_of(domain: Column) -> Column:
+    """A registered domain without its first label; a domain without a dot is its own suffix."""
+    return F.regexp_replace(domain, r"^[^.]*\.", "")
+
+
 def prior_strength(level: DataFrame, mean: float) -> float:
     """How many pages the level above counts for, by moments: between 1 and 1000.
 
@@ -80,11 +85,12 @@ def prior_strength(level: DataFrame, mean: float) -> float:
     return min(max(mean * (1 - mean) / between - 1, 1.0), 1000.0) if between > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
-    """Posterior rate of bad pages per host from labelled pages (``host``, ``bad`` 0 or 1).
+def reputations(outcomes: DataFrame, z: float = 1.645) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Posterior rates of bad pages per host, registered domain and suffix from labelled pages.
 
-    Returns ``host, domain, pages, bad, rate, lowest``, where ``lowest`` is the bound that the
-    rate exceeds with the confidence that ``z`` stands for.  Rows with a null label are left out.
+    ``outcomes`` has ``host`` and ``bad`` (0 or 1); rows with a null label are left out.  Each table
+    has its members' ``rate`` and ``lowest``, the bound that the rate exceeds with the confidence that
+    ``z`` stands for.
     """
     counts = (F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
     hosts = (
@@ -92,24 +98,42 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
         .agg(F.count("*").cast("double").alias("pages"), F.sum("bad").cast("double").alias("bad"))
         .withColumn("domain", registered_domain(F.col("host")))
     )
-    domains = hosts.groupBy("domain").agg(*counts).withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", ""))
+    domains = hosts.groupBy("domain").agg(*counts).withColumn("suffix", suffix_of(F.col("domain")))
     suffixes = domains.groupBy("suffix").agg(*counts)
     whole = suffixes.agg(*counts).first()
     mean = ((whole.bad or 0) + 0.5) / ((whole.pages or 0) + 1)
 
-    def posterior(above: Column, level: DataFrame) -> tuple[Column, Column]:
+    def posterior(level: DataFrame, with_above: DataFrame) -> DataFrame:
         seen = F.col("pages") + prior_strength(level, mean)
-        return (F.col("bad") + (seen - F.col("pages")) * above) / seen, seen
-
-    suffix_rates = suffixes.select("suffix", posterior(F.lit(mean), suffixes)[0].alias("_above"))
-    domain_rates = domains.join(suffix_rates, "suffix").select("domain", posterior(F.col("_above"), domains)[0].alias("_above"))
-    rate, seen = posterior(F.col("_above"), hosts)
-    return hosts.join(domain_rates, "domain").select(
-        "host", "domain", F.col("pages").cast("long").alias("pages"), F.col("bad").cast("long").alias("bad"),
-        rate.alias("rate"), (rate - z * F.sqrt(rate * (1 - rate) / (seen + 1))).alias("lowest"),
+        rate = (F.col("bad") + (seen - F.col("pages")) * F.col("_above")) / seen
+        return with_above.withColumn("rate", rate).withColumn(
+            "lowest", F.col("rate") - z * F.sqrt(F.col("rate") * (1 - F.col("rate")) / (seen + 1))
+        ).drop("_above")
+
+    suffix_rates = posterior(suffixes, suffixes.withColumn("_above", F.lit(mean)))
+    domain_rates = posterior(domains, domains.join(suffix_rates.select("suffix", F.col("rate").alias("_above")), "suffix"))
+    host_rates = posterior(hosts, hosts.join(domain_rates.select("domain", F.col("rate").alias("_above")), "domain"))
+    return host_rates, domain_rates, suffix_rates
+
+
+def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
+    """``host, domain, pages, bad, rate, lowest`` of every host with labelled pages (see ``reputations``)."""
+    return reputations(outcomes, z)[0].select(
+        "host", "domain", F.col("pages").cast("long").alias("pages"), F.col("bad").cast("long").alias("bad"), "rate", "lowest"
     )
 
 
+def blocked_hosts(hosts: DataFrame, outcomes: DataFrame, most_bad: float) -> DataFrame:
+    """Those of the distinct ``host`` values whose own bound, or else the next level's, is above ``most_bad``."""
+    found = hosts.withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", suffix_of(F.col("domain")))
+    levels = ("host", "domain", "suffix")
+    for name, level in zip(levels, reputations(outcomes)):
+        bounds = level.select(name, F.col("lowest").alias(f"_{name}"))
+        # Dealt out by both columns first, so that Spark can split a domain or suffix of many hosts.
+        found = found.join(bounds.repartition(f"_{name}", name), name, "left")
+    return found.where(F.coalesce(*(f"_{name}" for name in levels)) > most_bad).select("host")
+
+
 def judge_urls(
     pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url",
     most_bad: float = 0.5,
@@ -117,12 +141,14 @@ def judge_urls(
     """Host, path, matching rule and verdict (``allow`` or ``block``) of every page.
 
     ``outcomes`` holds labelled pages (``host``, ``bad``).  Where no rule fits, a host is blocked if
-    its rate of bad pages is above ``most_bad`` with confidence; hosts without labels are allowed.
+    its rate of bad pages is above ``most_bad`` with confidence.  Without labels its registered
+    domain's rate counts, then its suffix's; a host whose suffix has no labels either is allowed.
     """
     url = F.col(url_col)
     judged = pages.select(F.col(id_col), host_of(url).alias("host"), path_of(url).alias("path"))
     judged = judged.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    blocked = host_reputation(outcomes).where(F.col("lowest") > most_bad).select(F.col("host").alias("_host"), F.lit(True).alias("_bad"))
+    hosts = pages.select(host_of(url).alias("host")).distinct()
+    blocked = blocked_hosts(hosts, outcomes, most_bad).select(F.col("host").alias("_host"), F.lit(True).alias("_bad"))
     # Dealt out evenly first, so that the join sees a plain shuffle on both sides and can split
     # the partition of a host that holds many of the pages.
     blocked = blocked.repartition(F.col("_bad"), F.col("_host"))

@@ -156,6 +156,14 @@ def test_hosts_with_many_bad_pages_are_blocked(spark):
     assert url_filters.judge_urls(pages, labelled.limit(0), ()).where("verdict = 'allow'").count() == len(rates) + 1
 
 
+def test_hosts_without_labels_follow_their_domain_then_their_suffix(spark):
+    rates = {"a.bad.com": (300, 290), "b.bad.com": (200, 195), "x.good.com": (900, 9), "y.spam.zz": (400, 396)}
+    labelled = spark.createDataFrame([(h, int(i < bad)) for h, (n, bad) in rates.items() for i in range(n)], "host string, bad int")
+    expected = {"new.bad.com": "block", "new.good.com": "allow", "other.com": "allow", "other.zz": "block", "unseen.org": "allow", "x.good.com": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(expected)], "page_id long, url string")
+    assert {r.host: r.verdict for r in url_filters.judge_urls(pages, labelled, ()).collect()} == expected
+
+
 # Made-up chat turns; some look like the template's own markers.
 HARD = ["<|end|>", "\\<|turn|>user<|text|>", "a\\|b<\\|", "<", "\\", "", "é\n😀", "### Assistant: </turn>"]
 
