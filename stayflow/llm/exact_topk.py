@@ -77,13 +77,14 @@ def top_k(
     """``query_id, rank, vec_id, score``: the k best rows for every query, all if there are fewer.
 
     Vectors are lists of whole numbers; scores are exact.  A query never finds its own id.  Rows with
-    a null id or vector take no part, and vectors meet only those of the same length.
+    a null id or vector take no part, and vectors meet only those of the same length.  A query given
+    more than once is searched once.
     """
     def usable(df: DataFrame) -> DataFrame:
         out = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
         return out.where("id is not null and vector is not null and size(vector) > 0").withColumn("size", F.size("vector"))
 
-    rows, asked = usable(vectors), usable(queries)
+    rows, asked = usable(vectors), usable(queries).distinct()
     row_blocks = max(1, math.ceil(rows.count() / block_rows))
     query_blocks = max(1, math.ceil(asked.count() / block_queries))
 

@@ -96,6 +96,13 @@ def test_top_k_equals_scoring_everything(spark):
     assert not found
 
 
+def test_a_repeated_query_finds_each_row_once(spark):
+    df = spark.createDataFrame([(i, [i, 1]) for i in range(9)], "vec_id long, embedding array<long>")
+    asked = df.where("vec_id = 3")
+    found = exact_topk.top_k(df, asked.union(asked), k=5).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in found] == [(1, 8), (2, 7), (3, 6), (4, 5), (5, 4)]
+
+
 def test_components_become_whole_numbers(spark):
     rows = [(1, [0.5, -0.001]), (2, [float("nan"), 1.0]), (3, [None, 1.0]), (4, None), (5, [float("inf")])]
     df = spark.createDataFrame(rows, "id long, v array<double>").select("id", exact_topk.whole_components(F.col("v"), 256).alias("v"))
