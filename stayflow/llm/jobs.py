@@ -15,14 +15,17 @@ from stayflow.llm import (
     exact_topk,
     fingerprints,
     language_id,
+    merkle,
     packing,
     piece_codec,
     sharding,
     simhash,
     suffix_dedup,
+    token_files,
     url_filters,
 )
 from stayflow.llm.batches import short_batches
+from stayflow.session import ensure_shared_root, new_workspace
 
 SHARDS = 16
 URL_RULES = (
@@ -160,3 +163,34 @@ def format_conversations(rows: DataFrame) -> DataFrame:
         F.length("learned").cast("long").alias("loss_chars"), F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def check_copies(rows: DataFrame) -> DataFrame:
+    """Manifest of documents, and whether a received copy of each still leads to its root.
+
+    ``rows`` has the columns of documents and a struct ``received`` with those of the copy.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    leaves = rows.select(
+        "doc_id", "lang", merkle.leaf_hash(*map(F.col, fields)).alias("leaf"),
+        merkle.leaf_hash(*(F.col(f"received.{c}") for c in fields)).alias("_received"),
+    )
+    witnessed = merkle.build_manifest(leaves, "leaf", "lang", ["doc_id"])
+    siblings = F.array_join(F.transform("witness", lambda s: F.concat(s["left"], s["right"])), "")
+    return witnessed.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+        merkle.fold(F.col("_received"), F.col("witness")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def store_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of all documents, written to files in the shared folder and read back from them."""
+    docs = table(spark, data_dir, "documents")
+    ensure_shared_root(spark)
+    folder = new_workspace(spark, "tokens")
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    token_files.write_tokens(docs.select("doc_id", token_files.tokenize(F.col("text"), vocabulary, end_id=2).alias("ids")), folder)
+    return token_files.read_tokens(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
