@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayflow.plans import intermediate, marts, reports, staging
+from stayflow.plans import booking_reports, intermediate, marts, reports, staging
 from stayflow.plans.layers import Bronze
 
 
@@ -67,19 +67,17 @@ def mart_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_host_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze = _bronze(spark, data_dir)
-    cur = bronze.current
-    return marts.mart_host_performance(cur.hosts, intermediate.int_bookings_enriched(bronze), cur.reviews)
+    cur = _bronze(spark, data_dir).current
+    return marts.mart_host_performance(cur.hosts, cur.bookings, cur.reviews)
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze = _bronze(spark, data_dir)
-    cur = bronze.current
-    return reports.orphan_reviews(cur.reviews, intermediate.int_bookings_enriched(bronze), cur.listings)
+    cur = _bronze(spark, data_dir).current
+    return reports.orphan_reviews(cur.reviews, cur.bookings, cur.listings)
 
 
 def approx_active_listings_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_active_listings_by_host(intermediate.int_bookings_enriched(_bronze(spark, data_dir)))
+    return reports.approx_active_listings_by_host(_bronze(spark, data_dir).current.bookings)
 
 
 def approx_distinct_guests_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +128,15 @@ def monthly_occupied_nights(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = _bronze(spark, data_dir).current
     return reports.revenue_reconciliation(cur.bookings, cur.listings, cur.hosts)
+
+
+def conflicting_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return booking_reports.conflicting_bookings(_bronze(spark, data_dir).current.bookings)
+
+
+def guest_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return booking_reports.guest_retention(_bronze(spark, data_dir).current.bookings)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return booking_reports.revenue_restatements(_bronze(spark, data_dir))

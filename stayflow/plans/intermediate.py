@@ -74,6 +74,36 @@ def int_bookings_enriched_run(
     return merge_upsert(target, updates, "booking_id")
 
 
+# What an enriched booking takes from the booking itself, besides its id.
+BOOKING_COLUMNS = [
+    "listing_id", "guest_id", "host_id", "check_in", "check_out", "nights", "total_price_usd", "booking_status",
+    "payment_method", "ingestion_date",
+]
+
+
+def outdated_bookings(stored: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Current bookings that the stored table lacks or holds with other values (nulls are equal).
+
+    Adds ``action`` (``inserted`` or ``replaced``) and ``stored_ingestion_date``.  An incremental run
+    finds new rows by their date alone, so it misses what arrives late; a comparison of values does not.
+    """
+    own = F.struct(*BOOKING_COLUMNS)
+    old = stored.select(F.col("booking_id").alias("_id"), own.alias("_old"))
+    joined = bookings.join(old, bookings["booking_id"] == old["_id"], "left").where(~own.eqNullSafe(F.col("_old")))
+    return joined.select(
+        *bookings.columns, F.when(F.col("_id").isNull(), "inserted").otherwise("replaced").alias("action"),
+        F.col("_old.ingestion_date").alias("stored_ingestion_date"),
+    )
+
+
+def repair_bookings(stored: DataFrame, outdated: DataFrame, current: Current, loaded_at=None) -> DataFrame:
+    """The stored table with the outdated bookings enriched anew; other rows keep what they hold."""
+    updates = enrich_bookings(outdated, current.listings, current.hosts)
+    if loaded_at is not None:
+        updates = stamp(updates, loaded_at)
+    return merge_upsert(stored, updates, "booking_id")
+
+
 def booking_metrics(bookings: DataFrame) -> DataFrame:
     """Per listing, over bookings with a non-NULL status other than cancelled."""
     live = bookings.where(F.col("booking_status") != "cancelled")

@@ -41,6 +41,42 @@ def revenue_by_city(mart_revenue: DataFrame) -> DataFrame:
     )
 
 
+def city_scorecard(mart_listings: DataFrame, mart_revenue: DataFrame, mart_hosts: DataFrame) -> DataFrame:
+    """Listings, hosts, bookings and revenue of every country and city that any mart has.
+
+    The marts' rows are stacked and added up once, which keeps nulls together and needs no outer
+    joins.  Hosts count where they live.
+    """
+    no_money = F.lit(0).cast("decimal(20,2)")
+
+    def part(mart: DataFrame, listings=0, hosts=0, superhosts=0, bookings=0, cancelled=0, revenue=no_money) -> DataFrame:
+        measures = {"listings": listings, "hosts": hosts, "superhosts": superhosts, "total_bookings": bookings, "cancelled_bookings": cancelled}
+        columns = [(F.lit(m) if isinstance(m, int) else m).cast("bigint").alias(c) for c, m in measures.items()]
+        return mart.select("country", "city", *columns, revenue.alias("total_revenue_usd"))
+
+    stacked = part(mart_listings, listings=1).unionByName(
+        part(mart_hosts, hosts=1, superhosts=F.coalesce("is_superhost", F.lit(False)))
+    ).unionByName(
+        part(mart_revenue, bookings=F.col("total_bookings"), cancelled=F.col("cancelled_bookings"), revenue=F.col("total_revenue_usd"))
+    )
+    counts = ["listings", "hosts", "superhosts", "total_bookings", "cancelled_bookings"]
+    summed = stacked.groupBy("country", "city").agg(
+        *(F.sum(c).alias(c) for c in counts), F.sum("total_revenue_usd").cast("decimal(38,2)").alias("total_revenue_usd")
+    )
+    return summed.withColumn("cancellation_rate_pct", percent("cancelled_bookings", "total_bookings").cast("decimal(20,2)"))
+
+
+def host_tier_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Hosts of the newer host mart whose tier differs from the older one's, or that are new there."""
+    old = before.select(
+        F.col("host_id").alias("_id"), F.col("performance_tier").alias("tier_before"), F.col("avg_rating").alias("avg_rating_before")
+    )
+    joined = after.join(old, after["host_id"] == old["_id"], "left").where(~F.col("performance_tier").eqNullSafe(F.col("tier_before")))
+    return joined.select(
+        "host_id", "tier_before", F.col("performance_tier").alias("tier_after"), "avg_rating_before", F.col("avg_rating").alias("avg_rating_after")
+    )
+
+
 def host_tier_summary(mart_hosts: DataFrame) -> DataFrame:
     """Hosts, bookings and revenue per performance tier."""
     return mart_hosts.groupBy("performance_tier").agg(
@@ -246,3 +282,13 @@ REVENUE_RECONCILIATION_SQL = _report_sql(
     "SELECT *, coalesce(listing_id IN (SELECT listing_id FROM cur_listings), false) AS listing_known, "
     "coalesce(host_id IN (SELECT host_id FROM cur_hosts), false) AS host_known FROM cur_bookings) GROUP BY ALL"
 )
+
+
+CITY_SCORECARD_SQL = _report_sql(
+    "SELECT country, city, CAST(sum(l) AS BIGINT) AS listings, CAST(sum(h) AS BIGINT) AS hosts, CAST(sum(s) AS BIGINT) AS superhosts, "
+    "CAST(sum(b) AS BIGINT) AS total_bookings, CAST(sum(c) AS BIGINT) AS cancelled_bookings, CAST(sum(r) AS DECIMAL(38,2)) AS total_revenue_usd, "
+    "round(CAST(sum(c) AS DECIMAL(18,0)) * 100 / nullif(sum(b), 0), 2) AS cancellation_rate_pct FROM ("
+    "SELECT country, city, 1 AS l, 0 AS h, 0 AS s, 0 AS b, 0 AS c, 0 AS r FROM mart_listings "
+    "UNION ALL SELECT country, city, 0, 1, CASE WHEN is_superhost THEN 1 ELSE 0 END, 0, 0, 0 FROM mart_host_performance "
+    "UNION ALL SELECT country, city, 0, 0, 0, total_bookings, cancelled_bookings, total_revenue_usd FROM mart_revenue) GROUP BY country, city"
+)

@@ -24,22 +24,6 @@ def read_raw(spark: SparkSession, path: str, entity: Entity | str) -> DataFrame:
     return spark.read.schema(ent.schema).parquet(path).select(*ent.raw_columns)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a stored model (keyed table, snapshot or mart)."""
-    return spark.read.parquet(path)
-
-
-def append_raw(df: DataFrame, path: str) -> None:
-    """Append a batch to a bronze table unchanged, partitioned by ``ingestion_date``."""
-    df.write.mode("append").partitionBy("ingestion_date").parquet(path)
-
-
-def rebuild_table(df: DataFrame, path: str) -> str:
-    """Replace a mart in full; returns the path written."""
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def write_version(df: DataFrame, root: str, name: str) -> str:
     """Write a new immutable version of a keyed table under ``root`` and return its path."""
     path = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
@@ -47,12 +31,6 @@ def write_version(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a model by name without storing it."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def list_versions(spark: SparkSession, root: str, prefix: str = "batch=") -> list[int]:
     """Numbers of the ``<prefix><n>`` version folders under ``root`` (empty when there is none)."""
     jvm = spark.sparkContext._jvm

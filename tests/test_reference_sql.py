@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from stayflow.jobs import history, landing, models, quality
-from stayflow.plans import audits, checks, intermediate, landing_audits, layers, marts, reports, snapshots, staging
+from stayflow.jobs import history, landing, models, published, quality
+from stayflow.plans import audits, booking_reports, checks, intermediate, landing_audits, layers, marts, reports, snapshots, staging
 from stayflow.streaming import booking_checks
 from tests.frames import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -34,6 +34,12 @@ CASES = {
     "booking_lead_time": (models.booking_lead_time, reports.BOOKING_LEAD_TIME_SQL),
     "monthly_occupied_nights": (models.monthly_occupied_nights, reports.MONTHLY_OCCUPIED_NIGHTS_SQL),
     "revenue_reconciliation": (models.revenue_reconciliation, reports.REVENUE_RECONCILIATION_SQL),
+    "conflicting_bookings": (models.conflicting_bookings, booking_reports.CONFLICTING_BOOKINGS_SQL),
+    "guest_retention": (models.guest_retention, booking_reports.GUEST_RETENTION_SQL),
+    "city_scorecard": (published.city_scorecard, reports.CITY_SCORECARD_SQL),
+    "stored_host_history": (published.snap_hosts, snapshots.SNAP_HOSTS_SQL),
+    "stored_listing_history": (published.snap_listings, snapshots.SNAP_LISTINGS_SQL),
+    "stored_quality_report": (published.quality_report, checks.QUALITY_REPORT_SQL),
     "orphan_reviews": (models.orphan_reviews, reports.ORPHAN_REVIEWS_SQL),
     "check_not_null": (quality.check_not_null, checks.CHECK_NOT_NULL_SQL),
     "check_unique": (quality.check_unique, checks.CHECK_UNIQUE_SQL),
@@ -94,3 +100,20 @@ def test_streaming_check_counts_match_reference(spark, data_root):
         got = booking_checks.counts_from_facts(booking_checks.row_facts(rows))
         expected = duck_rows(duck(data_dir), booking_checks.STREAMING_BOOKING_CHECKS_SQL)
         assert_same_rows(spark_rows(got), expected, context=f"streaming booking checks on {folder}")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_restated_revenue_equals_a_full_build_at_each_month_end(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    con = duck(data_dir)
+    months = [m for (m,) in con.execute(
+        "SELECT DISTINCT substr(ingestion_date, 1, 7) FROM (SELECT ingestion_date FROM raw_bookings UNION ALL SELECT ingestion_date FROM raw_listings) ORDER BY 1"
+    ).fetchall()]
+    expected = []
+    for month in months:
+        for t in ("raw_bookings", "raw_listings"):
+            con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet') WHERE substr(ingestion_date, 1, 7) <= '{month}'")
+        expected += [(month, *row) for row in duck_rows(con, f"SELECT booking_month, total_bookings, cancelled_bookings, total_revenue_usd FROM ({reports.REVENUE_BY_MONTH_SQL})")]
+    last = {row[1]: row[4] for row in expected if row[0] == months[-1]}
+    expected = [(*row, round(last.get(row[1], 0) - row[4], 6)) for row in expected]
+    assert_same_rows(spark_rows(models.revenue_restatements(spark, data_dir)), expected, context=folder)
