@@ -6,13 +6,15 @@ so only some suffixes are sorted, chosen so that no repeated string is missed:
 
 * Every string of ``length`` bytes has an anchor, the place inside it where a hash of the next bytes
   is least.  Equal strings have the same anchor, and neighbouring strings mostly share one.
-* Blocks of ``BLOCK`` bytes behind the anchors are counted.  A string can only be repeated if the
+* Blocks of some bytes behind the anchors are counted.  A string can only be repeated if the
   block behind its anchor is.
 * The suffixes at repeated blocks, with all strings of that anchor, are range-partitioned by their
   leading block, using splitters that Spark samples.  A splitter never separates equal blocks, so
   suffixes that may match meet in one bucket and nothing is left to compare across boundaries.
-* A bucket sorts its suffixes word by word (multikey quicksort: only ties go on to the next word)
-  and looks for equal strings among neighbours that share the whole block.
+* Spark brings a bucket into the order of its leading blocks, on disk if need be.  The bucket is then
+  worked through in chunks of a few megabytes that end between two blocks: a chunk sorts its suffixes
+  word by word (multikey quicksort: only ties go on to the next word) and looks for equal strings
+  among neighbours that share the whole block.  Memory does not grow with the bucket.
 
 Copies of one passage are thinned out before they are sent: of equal stretches that one task
 meets two travel, and the rest are known to be repeated.
@@ -39,7 +41,8 @@ from xxhash import xxh3_128_digest, xxh64_digest, xxh64_intdigest
 from stayflow.llm.batches import each_text
 
 LENGTH = 400
-BLOCK = 104
+BLOCK = 104  # the longest block behind an anchor
+CHUNK = 1 << 21
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0xD6E8FEB86659FD93
 HASHED_AT_ONCE = 1 << 19
@@ -53,15 +56,21 @@ SUFFIX = pa.schema([("row", pa.int64()), ("start", pa.int64()), ("end", pa.int64
 KEPT = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())])
 
 
+def block_size(length: int) -> int:
+    """Bytes of the blocks that stand for strings of ``length`` bytes, in whole words."""
+    return min(BLOCK, length // 24 * 8)
+
+
 def anchored(data: bytes, length: int) -> np.ndarray:
     """Anchors of all strings of ``length`` bytes: rows of anchor, first and last string start."""
     n = len(data)
     if n < length:
         return np.empty((0, 3), np.int64)
-    grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), 8)[: n - BLOCK + 1]
+    block = block_size(length)
+    grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), 8)[: n - block + 1]
     least = np.ascontiguousarray(grams).view(np.uint64).ravel() * MIX
     least = least >> np.uint64(32) << np.uint64(32) | np.arange(len(least), dtype=np.uint64)
-    window, width = length - BLOCK + 1, 1
+    window, width = length - block + 1, 1
     while 2 * width <= window:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
@@ -73,6 +82,7 @@ def anchored(data: bytes, length: int) -> np.ndarray:
 
 def _blocks(length: int):
     """The blocks behind all anchors, as hashes, with their document and place."""
+    block = block_size(length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +93,7 @@ def _blocks(length: int):
                 view = memoryview(data)
                 rows.append(np.full(len(at), row))
                 places += at
-                hashes += [xxh64_intdigest(view[p : p + BLOCK]) for p in at]
+                hashes += [xxh64_intdigest(view[p : p + block]) for p in at]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate(rows) if rows else [], pa.int64()), pa.array(places, pa.int32()),
                 pa.array(np.array(hashes, np.uint64).view(np.int64)),
@@ -92,18 +102,20 @@ def _blocks(length: int):
     return run
 
 
-def _suffixes(length: int, text_col: str):
+def _suffixes(length: int, text_col: str, keep_first: bool):
     """The suffixes at wanted anchors, each with the stretch that holds all strings of its anchor.
 
     Behind a crowded block each string is a row of its own, with its digest and an empty stretch.
-    What is known to be repeated has no stretch.
+    What is known to be repeated has no stretch.  Of equal stretches the first two are sent.
     """
+    block = block_size(length)
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), SUFFIX.types)), schema=SUFFIX)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: Counter[bytes] = Counter()
+        before = None
 
         def enough(digest: bytes) -> bool:
             sent[digest] += 1
@@ -113,8 +125,9 @@ def _suffixes(length: int, text_col: str):
             out: list[tuple] = []
             for row, text, wanted, crowded in zip(batch["_row"].to_pylist(), batch[text_col], batch["_wanted"], batch["_crowded"]):
                 wanted, crowded = wanted.as_py(), set(crowded.as_py() or ())
-                if not wanted or not text.is_valid:
+                if not wanted or not text.is_valid or (keep_first and row == before):
                     continue
+                before = row
                 data = text.as_buffer().to_pybytes()
                 places = anchored(data, length)
                 for at, first, last in places[np.isin(places[:, 0], wanted)].tolist():
@@ -122,7 +135,7 @@ def _suffixes(length: int, text_col: str):
                     if enough(b"+" + xxh3_128_digest(stretch)):  # equal stretches have equal anchors
                         out.append((row, first, last + length, xxh64_digest(f"{row} {at}"), None))
                     elif at not in crowded:
-                        out.append((row, first, last + length, data[at : at + BLOCK], stretch))
+                        out.append((row, first, last + length, data[at : at + block], stretch))
                     else:
                         known = None
                         for start in range(first, last + 1):
@@ -191,63 +204,91 @@ def string_hashes(stretches: list[bytes], length: int) -> np.ndarray:
     return (sums[starts + length] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), size)[starts]
 
 
-def _equal_leads(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings whose digest another one has too."""
-    digests = b"".join(lead for batch in batches for lead in batch["lead"].to_pylist())
-    if digests:
-        order, run_of = multikey_runs(np.frombuffer(digests, ">u8").reshape(-1, 2))
-        again = np.sort(order[np.bincount(run_of)[run_of] > 1])
-        found = pa.Table.from_batches(batches).select(["row", "start", "end"]).take(pa.array(again))
-        yield from found.to_batches()
-
-
-def _repeats(length: int):
+def _again(keys: np.ndarray, rows: np.ndarray, starts: np.ndarray, keep_first: bool) -> np.ndarray:
+    """Which strings have an equal one elsewhere; with ``keep_first`` the first of them does not count."""
+    by = np.lexsort([starts, rows, keys]) if keep_first else np.argsort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[by[1:]] != keys[by[:-1]]
+    again = np.empty(len(keys), bool)
+    if keep_first:
+        first = by[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        again[by] = (rows[by] != rows[first]) | (starts[by] != starts[first])
+    else:
+        again[by] = ~new | np.append(~new[1:], False)
+    return again
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows in tables of moderate size that end between two blocks."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size < CHUNK:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        last = table["lead"][-1]
+        whole = table.num_rows - pc.sum(pc.equal(table["lead"], last)).as_py()
+        if whole:
+            yield table.slice(0, whole)
+        # The last block may go on in the next batch; its rows are copied, so that the others are freed.
+        held = table.take(pa.array(range(whole, table.num_rows))).to_batches()
+        size = sum(b.nbytes for b in held)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _repeats(length: int, keep_first: bool):
     """Repeated strings among the suffixes of one bucket, as spans of their documents."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, first, leads, stretches = [], [], [], []
-        single: list[pa.RecordBatch] = []
-        for batch in batches:
-            sizes = pc.binary_length(batch["stretch"])
-            sent = batch.filter(pc.greater(sizes, 0))
-            single.append(batch.filter(pc.equal(sizes, 0)).select(["row", "start", "end", "lead"]))
-            known = batch.filter(batch["stretch"].is_null())
-            yield known.select(["row", "start", "end"])
-            rows.append(sent["row"].to_numpy())
-            first.append(sent["start"].to_numpy())
-            leads += sent["lead"].to_pylist()
-            stretches += sent["stretch"].to_pylist()
-        yield from _equal_leads(single)
-        if not stretches:
-            return
-        rows, first = np.concatenate(rows), np.concatenate(first)
+    def spans(rows, starts, ends) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (rows, starts, ends)], ["row", "start", "end"])
+
+    def single(table: pa.Table) -> pa.RecordBatch:
+        """Strings that travelled one by one, by their digests."""
+        digests = np.frombuffer(b"".join(table["lead"].to_pylist()), ">u8").reshape(-1, 2)
+        order, run_of = multikey_runs(digests)
+        keys = np.empty(len(order), np.int64)
+        keys[order] = run_of
+        rows, starts, ends = (table[c].to_numpy() for c in ("row", "start", "end"))
+        again = _again(keys, rows, starts, keep_first)
+        return spans(rows[again], starts[again], ends[again])
+
+    def shared(table: pa.Table) -> pa.RecordBatch:
+        """Strings of stretches that stand at equal blocks."""
+        rows, first = table["row"].to_numpy(), table["start"].to_numpy()
+        leads, stretches = table["lead"].to_pylist(), table["stretch"].to_pylist()
         order, run_of = multikey_runs(np.frombuffer(b"".join(leads), ">u8").reshape(len(leads), -1))
-        shared = np.bincount(run_of)[run_of] > 1
-        order, run_of = order[shared], run_of[shared]
+        several = np.bincount(run_of)[run_of] > 1
+        order, run_of = order[several], run_of[several]
         if not len(order):
-            return
+            return spans([], [], [])
         sizes = np.array([len(stretches[i]) for i in order])
         counts = sizes - length + 1
         hashes, part = [], np.cumsum(sizes) // HASHED_AT_ONCE
         for group in np.split(order, np.flatnonzero(np.diff(part)) + 1):
             hashes.append(string_hashes([stretches[i] for i in group], length))
         keys = np.concatenate(hashes) ^ np.repeat(run_of.astype(np.uint64) * MIX, counts)
-        by = np.argsort(keys)
-        keys = keys[by]
-        same = keys[1:] == keys[:-1]
-        repeated = np.zeros(len(keys), bool)
-        repeated[by[1:][same]] = repeated[by[:-1][same]] = True
-        # Neighbouring repeated strings of one stretch make one span.
         owner = np.repeat(np.arange(len(order)), counts)
-        at = np.flatnonzero(repeated)
+        starts = np.arange(len(keys)) + (first[order] - (np.cumsum(counts) - counts))[owner]
+        at = np.flatnonzero(_again(keys, rows[order][owner], starts, keep_first))
+        # Neighbouring repeated strings of one stretch make one span.
         new = np.ones(len(at), bool)
         new[1:] = (np.diff(at) > 1) | (np.diff(owner[at]) > 0)
         begins = np.flatnonzero(new)
         low, high = at[begins], at[np.append(begins[1:], len(at)) - 1] if len(at) else at
-        base = first[order[owner[low]]] - (np.cumsum(counts) - counts)[owner[low]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(rows[order[owner[low]]]), pa.array(base + low), pa.array(base + high + length)], ["row", "start", "end"]
-        )
+        return spans(rows[order[owner[low]]], starts[low], starts[high] + length)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _chunks(batches):
+            sizes = pc.binary_length(table["stretch"])
+            known = table.filter(pc.is_null(sizes))
+            yield spans(*(known[c].combine_chunks() for c in ("row", "start", "end")))
+            for kind, find in ((pc.equal(sizes, 0), single), (pc.greater(sizes, 0), shared)):
+                chosen = table.filter(kind)
+                if chosen.num_rows:
+                    yield find(chosen)
 
     return run
 
@@ -288,16 +329,19 @@ def _cut(text: Column, spans: Column, whole_characters: bool) -> Column:
     return run(text, spans)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text", whole_characters: bool = False) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = LENGTH, text_col: str = "text", whole_characters: bool = False, keep_first: bool = False,
+) -> DataFrame:
     """Documents with ``kept`` (UTF-8 bytes left), ``n_removed`` bytes and ``n_spans`` removed runs.
 
-    All occurrences go, the first one too.  Strings are judged on the texts as they came in.  With
+    All occurrences go, the first one too.  With ``keep_first`` one occurrence of each string stays;
+    rows that are wholly equal then count as one row, and all of them keep what it keeps.  Otherwise
+    they are repeats of one another.  Strings are judged on the texts as they came in.  With
     ``whole_characters`` no character is cut in two, so that ``kept`` is valid text.  A null text
-    counts as empty, and rows that are wholly equal are repeats of one another.  Input columns with
-    the names of the result are replaced.
+    counts as empty.  Input columns with the names of the result are replaced.
     """
-    if length < BLOCK + 8:
-        raise ValueError(f"length must be at least {BLOCK + 8}")
+    if length < 48:
+        raise ValueError("length must be at least 48")
     columns = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
     numbered = docs.select(F.xxhash64(*columns).alias("_row"), *columns)
     texts = numbered.select(F.col("_row").alias("row"), F.col(text_col).alias("text"))
@@ -307,11 +351,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text"
         F.collect_set("at").alias("_wanted"), F.collect_set(F.when(F.col("n") > CROWDED, F.col("at"))).alias("_crowded")
     )
     # Both joins take all columns, so that Spark shuffles the texts once and reads them twice.
+    marked = numbered.join(wanted, "_row", "left")
+    if keep_first:  # what a task sends first is then the first occurrence that it knows
+        marked = marked.sortWithinPartitions("_row")
     spans = (
-        numbered.join(wanted, "_row", "left")
-        .mapInArrow(_suffixes(length, text_col), "row long, start long, end long, lead binary, stretch binary")
-        .repartitionByRange("lead")
-        .mapInArrow(_repeats(length), "row long, start long, end long")
+        marked.mapInArrow(_suffixes(length, text_col, keep_first), "row long, start long, end long, lead binary, stretch binary")
+        .repartitionByRange("lead").sortWithinPartitions("lead")
+        .mapInArrow(_repeats(length, keep_first), "row long, start long, end long")
         .groupBy(F.col("row").alias("_at")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     )
     joined = numbered.join(spans, F.col("_row") == F.col("_at"), "left")

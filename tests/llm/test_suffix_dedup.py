@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stayflow.llm import suffix_dedup
 from stayflow.llm.suffix_dedup import cut, remove_repeats
@@ -50,6 +53,59 @@ def test_equals_a_count_of_every_string(spark, monkeypatch, partitions, crowded)
     assert [found[i] for i in range(len(texts))] == without_repeats(texts, LENGTH)
 
 
+def without_later_ones(texts: dict[int, str | None], length: int) -> dict[int, bytes]:
+    """What is left if the first occurrence of each string stays, for texts by the order of their rows."""
+    seen: set[bytes] = set()
+    out = {}
+    for row, text in sorted(texts.items()):
+        data = (text or "").encode()
+        gone = bytearray(len(data))
+        for i in range(len(data) - length + 1):
+            string = data[i : i + length]
+            if string in seen:
+                gone[i : i + length] = b"\1" * length
+            seen.add(string)
+        out[row] = bytes(b for b, g in zip(data, gone) if not g)
+    return out
+
+
+@pytest.mark.parametrize(("length", "partitions", "crowded"), [(120, 1, 1024), (48, 5, 1024), (200, 5, 3)])
+def test_one_occurrence_can_stay(spark, monkeypatch, length, partitions, crowded):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
+    docs = spark.createDataFrame(list(enumerate(made_up_texts())), "doc_id long, text string").repartition(partitions)
+    order = {r[0]: r[1] for r in docs.select("doc_id", F.xxhash64("doc_id", "text")).collect()}
+    found = {order[r.doc_id]: bytes(r.kept) for r in remove_repeats(docs, length, keep_first=True).collect()}
+    assert found == without_later_ones({order[i]: t for i, t in enumerate(made_up_texts())}, length)
+
+
+def test_equal_rows_keep_what_one_of_them_keeps(spark):
+    text = made_up_texts()[-1][:300]
+    docs = spark.createDataFrame([(1, text)] * 5 + [(2, text + "?")] * 2, "doc_id long, text string").repartition(2)
+    left = [(r.doc_id, len(r.kept)) for r in remove_repeats(docs, LENGTH, keep_first=True).collect()]
+    assert sorted(left) in ([(1, len(text.encode()))] * 5 + [(2, 1)] * 2, [(1, 0)] * 5 + [(2, len(text.encode()) + 1)] * 2)
+
+
+def test_memory_does_not_grow_with_a_bucket():
+    """A bucket of ten times the size is worked through in chunks of the same size."""
+    rnd = random.Random(5)
+
+    def peak(blocks: int) -> int:
+        def batches():
+            for lead in range(blocks):  # four equal stretches behind each block
+                stretch = rnd.randbytes(500)
+                rows = [(4 * lead + i, 0, 500, lead.to_bytes(104, "big"), stretch) for i in range(4)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), suffix_dedup.SUFFIX.types)), schema=suffix_dedup.SUFFIX)
+
+        tracemalloc.start()
+        found = sum(b.num_rows for b in suffix_dedup._repeats(400, False)(batches()))
+        top = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found == 4 * blocks
+        return top
+
+    assert peak(20_000) < 1.3 * peak(2_000)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = made_up_texts()[-1][:300]
     rows = [(None, text, 5), (None, text, 5), (1, "short", 6)]
