@@ -9,6 +9,7 @@ length share a bucket; a trainer takes each batch from one bucket.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,10 @@ from stayflow.llm.batches import each_text
 
 # How byte-level vocabularies of this kind split texts before merging.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# The split pattern's engine overflows its stack at about a million blanks before a word.  Longer runs
+# than this one are cut where the pattern cuts them: before their last blank.
+BLANK = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_BLANK = re.compile(f"(?<!{BLANK}){BLANK}{{50000,}}+")
 
 PIECES = ArrayType(StructType([
     StructField("start", LongType()), StructField("length", LongType()),
@@ -42,13 +47,25 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+def encode(tokens: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text of any length."""
+    ids: list[int] = []
+    at = 0
+    for run in LONG_BLANK.finditer(text):
+        if run.end() == len(text):  # the pattern takes a run at the end as a whole
+            break
+        ids += tokens.encode_ordinary(text[at : run.start()]) + tokens.encode_ordinary(text[run.start() : run.end() - 1])
+        at = run.end() - 1
+    return ids + tokens.encode_ordinary(text[at:])
+
+
 def tokenize(text: Column, ranks: bytes, end_id: int) -> Column:
     """Packed ids of a text column, each document closed by ``end_id`` (all there is of a null text)."""
 
     @F.arrow_udf(BinaryType())
     def run(texts: pa.Array) -> pa.Array:
-        encode = tokenizer(ranks).encode_ordinary
-        return pa.array([np.array([*encode(t), end_id], "<u4").tobytes() for t in each_text(texts)], pa.binary())
+        tokens = tokenizer(ranks)
+        return pa.array([np.array([*encode(tokens, t), end_id], "<u4").tobytes() for t in each_text(texts)], pa.binary())
 
     return run(text)
 

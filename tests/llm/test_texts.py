@@ -67,6 +67,14 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert all(whole[i] == [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts))
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "b", "\n" * 1_999_999 + " \u00a0x y", "\t " * 1_000_000, "ab" * 1_000_000, "x" + " " * 60_000 + "\n"])
+def test_long_runs_are_encoded_like_the_library_does(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    tokens = packing.tokenizer(packing.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
+    assert packing.encode(tokens, text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_longest_sequence_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError):
         packing.pack(spark.createDataFrame([(1, b"")], "doc_id long, ids binary"), longest=1000)
