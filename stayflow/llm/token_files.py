@@ -3,7 +3,8 @@
 A file is a row of zstandard frames, one for each document, so that a reader decompresses the
 documents it wants and no others.  Behind the frames stands a seek table with each document's id,
 frame size, number of tokens and checksum.  The table is a frame that zstandard tools skip: they
-can unpack the whole file.  Ids are stored as little-endian unsigned 32-bit integers.
+can unpack the whole file.  A frame holds little-endian unsigned integers of four bytes, or of two if
+all ids of the document fit.
 
 Tasks write files under new names and report them; the index that Spark writes last names the files
 that count.  What a failed or repeated attempt leaves behind is in no index and is never read.
@@ -36,21 +37,51 @@ SKIPPABLE = 0x184D2A5E  # the first number of a frame that zstandard tools skip
 SEEK_ENTRY = np.dtype([("named", "u1"), ("doc_id", "<i8"), ("size", "<u4"), ("tokens", "<u4"), ("checksum", "<u4")])
 FILE_BYTES = 1 << 27
 BATCH_BYTES = 1 << 22
-# Longer texts are encoded section by section, cut before white space.
+# Texts are encoded section by section, cut before white space, so that long ones take little memory.
 SECTION = 1 << 16
 SPACE = re.compile(r"[ \n]")
+# Ids of words up to this many bytes are remembered, for so many words at once (some 100 MB).
+SHORT = 40
+REMEMBERED = 1 << 19
 
 
 class DamagedFile(ValueError):
     """A frame does not match its checksum, or a file has no seek table."""
 
 
+class WordEncoder:
+    """Encodes text with a vocabulary in lower case whose tokens never hold white space.
+
+    What stands between white space is encoded on its own, so frequent words are encoded once.
+    """
+
+    def __init__(self, vocabulary: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already keep all cores busy
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True  # control strings in texts are plain text
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """Packed ids of a text."""
+        return b"".join(map(self._encode, sections(text)))
+
+    def _encode(self, text: str) -> bytes:
+        words = text.encode().lower().split()  # the vocabulary has lower case only
+        found = list(map(self.known.get, words))
+        if None in found:
+            new = list({w for w, ids in zip(words, found) if ids is None})
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+            ids_of = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded)}
+            found = [ids_of[w] if ids is None else ids for w, ids in zip(words, found)]
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            self.known.update((w, ids) for w, ids in ids_of.items() if len(w) <= SHORT)
+        return b"".join(found)
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(vocabulary: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already keep all cores busy
-    found = Tokenizer.from_str(vocabulary)
-    found.encode_special_tokens = True  # control strings in texts are plain text
-    return found
+def _encoder(vocabulary: str) -> WordEncoder:
+    return WordEncoder(vocabulary)
 
 
 def sections(text: str) -> Iterator[str]:
@@ -65,27 +96,31 @@ def sections(text: str) -> Iterator[str]:
 def tokenize(text: Column, vocabulary: str, end_id: int) -> Column:
     """Packed ids of a text column, closed by ``end_id`` (all there is of a null text).
 
-    ``vocabulary`` is the content of a tokenizer's JSON file whose words never hold white space.
+    ``vocabulary`` is the content of a tokenizer's JSON file that drops case and white space.
     """
+    end = struct.pack("<I", end_id)
 
     @F.arrow_udf(BinaryType())
     def run(texts: pa.Array) -> pa.Array:
-        encode = _tokenizer(vocabulary).encode_batch_fast
-        packed = []
-        for text in each_text(texts):
-            parts = [np.array(encode([part], add_special_tokens=False)[0].ids, "<u4") for part in sections(text)]
-            packed.append(np.concatenate([*parts, np.array([end_id], "<u4")]).tobytes())
-        return pa.array(packed, pa.binary())
+        encode = _encoder(vocabulary).encode
+        return pa.array([encode(text) + end for text in each_text(texts)], pa.binary())
 
     return run(text)
 
 
+def _narrow(packed: bytes) -> bytes:
+    """Ids in two bytes each if all of them fit."""
+    ids = np.frombuffer(packed, "<u4")
+    return ids.astype("<u2").tobytes() if ids.max(initial=0) < 1 << 16 else packed
+
+
 @F.arrow_udf(StructType([StructField("tokens", LongType()), StructField("checksum", LongType()), StructField("frame", BinaryType())]))
 def _frame(ids: pa.Array) -> pa.Array:
     packer = zstandard.ZstdCompressor(level=3, write_checksum=True)
-    packed = [i.as_py() or b"" for i in ids]
+    sizes = [len(i.as_buffer()) // 4 if i.is_valid else 0 for i in ids]
+    packed = [_narrow(i.as_py() or b"") for i in ids]
     return pa.StructArray.from_arrays([
-        pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(map(xxh32_intdigest, packed), pa.int64()),
+        pa.array(sizes, pa.int64()), pa.array(map(xxh32_intdigest, packed), pa.int64()),
         pa.array(map(packer.compress, packed), pa.binary()),
     ], ["tokens", "checksum", "frame"])
 
@@ -181,8 +216,11 @@ def read_frames(data: pa.NativeFile, wanted: Collection[int] | None = None) -> I
             packed = unpacker.decompress(data.read(int(entry["size"])))
         except zstandard.ZstdError as error:
             raise DamagedFile(f"frame {i}: {error}") from error
-        if len(packed) != 4 * entry["tokens"] or xxh32_intdigest(packed) != entry["checksum"]:
+        tokens = int(entry["tokens"])
+        if len(packed) not in (2 * tokens, 4 * tokens) or xxh32_intdigest(packed) != entry["checksum"]:
             raise DamagedFile(f"frame {i} does not match its checksum")
+        if len(packed) < 4 * tokens:
+            packed = np.frombuffer(packed, "<u2").astype("<u4").tobytes()
         yield int(entry["doc_id"]) if entry["named"] else None, int(tokens_at[i]), packed
 
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from stayflow.llm import jobs, token_files
 
-TEXTS = ["a", "", None, "It's  THE end\n\n of 42 <|endoftext|> tests", "naïve ŒUVRE ½² 日本語 " * 300, " " * 300_000, "word " * 60_000 + "x" * 50_000]
+TEXTS = ["a", "", None, "It's  THE end\n\n of 42 <|endoftext|> tests", "a\x1cb\u00a0c\u2003d\x85e \u0301x e\u0301 don't'll", "naïve ŒUVRE ½² 日本語 " * 300, " " * 300_000, "word " * 60_000 + "x" * 50_000]
 
 
 def folder() -> str:
