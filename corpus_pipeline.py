@@ -15,6 +15,8 @@ from stayflow.session import ensure_shared_root, new_workspace
 
 # Below this mean probability a document's language stays unclear.
 LEAST_SCORE = 0.4
+# Bytes of a passage that is worth removing: about fifty short words.
+PASSAGE = 240
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +47,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once; what is left of a document stays."""
+    """Keep one occurrence of each passage that documents share and cut the others.
+
+    What is left of a document stays, even if nothing is.
+    """
     short_batches(spark)
-    cleaned = suffix_dedup.remove_repeats(docs, whole_characters=True)
+    cleaned = suffix_dedup.remove_repeats(docs, PASSAGE, whole_characters=True, keep_first=True)
     cleaned = cleaned.withColumn("text", F.col("kept").cast("string"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
