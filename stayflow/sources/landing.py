@@ -36,6 +36,8 @@ LANDING_PATH = r"([^/]+)/ingestion_date=([^/]+)/([^/]+)$"
 SOURCE_FILE = "_source_file"
 RECORD_NO = "_record_no"
 LOAD_ID = "_load_id"
+# When a landing file was complete in its folder.
+COMPLETED = "_completed_at"
 
 CSV_OPTIONS = {
     "header": "false",
@@ -46,6 +48,9 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "enforceSchema": "true",
+    # The date comes from the path.  Partition folders are not looked for, so a stream may start
+    # before its first file arrives.
+    "recursiveFileLookup": "true",
 }
 
 RECORD_COLUMNS = ["entity", "file_path", "record_no", "record_key", "ingestion_date"]
@@ -99,6 +104,7 @@ def parsed(df: DataFrame, entity: Entity) -> DataFrame:
         F.col(CORRUPT),
         path.alias("file_path"),
         F.regexp_extract(path, LANDING_PATH, 2).alias("ingestion_date"),
+        F.col("_metadata.file_modification_time").alias(COMPLETED),
     )
 
 
