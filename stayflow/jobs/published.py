@@ -7,6 +7,7 @@ folder for each data folder, so the next run finds and replaces them.  The funct
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 from hashlib import sha256
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.jobs import models
-from stayflow.plans import checks, marts, reports, snapshots
+from stayflow.plans import checks, intermediate, marts, reports, snapshots
 from stayflow.plans.layers import EXPORT_LAYOUT, Bronze
 from stayflow.plans.views import STAGED, staging_query
 from stayflow.session import ensure_shared_root
@@ -25,6 +26,15 @@ MODELS = {
     "mart_listings": "gold", "mart_revenue": "gold", "mart_host_performance": "gold",
 }
 
+# What each stored model reads.  Inputs stand before the models that read them.
+INPUTS = {
+    "int_bookings_enriched": ("stg_bookings", "stg_listings", "stg_hosts"),
+    "int_listings_with_metrics": ("stg_listings", "stg_bookings", "stg_reviews"),
+    "mart_listings": ("int_listings_with_metrics", "stg_hosts"),
+    "mart_revenue": ("int_bookings_enriched", "stg_listings"),
+    "mart_host_performance": ("stg_hosts", "int_bookings_enriched", "stg_reviews"),
+}
+
 
 def store_root(spark: SparkSession, data_dir: str) -> str:
     """Where the tables built from a data folder are stored."""
@@ -76,27 +86,78 @@ def snap_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history(spark, data_dir, "snap_hosts", snapshots.HOST_SNAPSHOT)
 
 
-def _publish_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Both keyed tables, and the three marts built from them."""
-    cur = Bronze.at(spark, data_dir).current
-    enriched, metrics = int_bookings_enriched(spark, data_dir), int_listings_with_metrics(spark, data_dir)
-    return {
-        "int_bookings_enriched": enriched, "int_listings_with_metrics": metrics,
-        "mart_listings": _store(spark, data_dir, "mart_listings", marts.mart_listings(metrics, cur.hosts)),
-        "mart_revenue": _store(spark, data_dir, "mart_revenue", marts.mart_revenue(enriched, cur.listings)),
-        "mart_host_performance": _store(
-            spark, data_dir, "mart_host_performance", marts.mart_host_performance(cur.hosts, enriched, cur.reviews)
-        ),
+def _publish_models(spark: SparkSession, data_dir: str, names: Collection[str] = tuple(INPUTS)) -> dict[str, DataFrame]:
+    """Store and publish tables in an order in which each finds its inputs; tables not named are read as stored."""
+    bronze = Bronze.at(spark, data_dir)
+    cur, root = bronze.current, store_root(spark, data_dir)
+    done: dict[str, DataFrame] = {}
+    builds = {
+        "int_bookings_enriched": lambda: intermediate.int_bookings_enriched(bronze),
+        "int_listings_with_metrics": lambda: intermediate.int_listings_with_metrics(bronze),
+        "mart_listings": lambda: marts.mart_listings(done["int_listings_with_metrics"], cur.hosts),
+        "mart_revenue": lambda: marts.mart_revenue(done["int_bookings_enriched"], cur.listings),
+        "mart_host_performance": lambda: marts.mart_host_performance(cur.hosts, done["int_bookings_enriched"], cur.reviews),
     }
+    for name, build in builds.items():
+        done[name] = _store(spark, data_dir, name, build()) if name in names else stored_versions(spark, root, name)[-1]
+    return done
 
 
-def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all eleven relations; ``layer, name, kind, row_count`` as found under their names."""
-    root = store_root(spark, data_dir)
+def _publish_views(spark: SparkSession, data_dir: str) -> None:
     for name, (entity, *_) in STAGED.items():
         path = f"{data_dir.rstrip('/')}/{EXPORT_LAYOUT.format(table=entity.table)}"
-        publish_view(spark, root, "silver", name, staging_query(name, [path]))
+        publish_view(spark, store_root(spark, data_dir), "silver", name, staging_query(name, [path]))
+
+
+def publish_models(spark: SparkSession, data_dir: str) -> None:
+    """Publish the staging views, the keyed tables and the marts."""
+    _publish_views(spark, data_dir)
     _publish_models(spark, data_dir)
+
+
+def depending_on(model: str) -> set[str]:
+    """A model and all that read it, directly or through others."""
+    found = {model}
+    for name, inputs in INPUTS.items():  # inputs stand before their readers
+        if found.intersection(inputs):
+            found.add(name)
+    return found
+
+
+def run_changed_models(spark: SparkSession, data_dir: str, changed: str) -> DataFrame:
+    """After a model's definition changed, rebuild only the tables that depend on it and run their checks.
+
+    All models have to be published already.  Other stored tables are read as they are and not
+    written.  Returns each model's rows and checks; the outcome is stored as the run's log entry, which
+    a failed check marks as failed.
+    """
+    if changed not in STAGED and changed not in INPUTS:
+        raise ValueError(f"unknown model {changed}")
+    selected = depending_on(changed)
+    _publish_views(spark, data_dir)
+    stored = _publish_models(spark, data_dir, selected)
+    relations = checks.Relations.of(
+        Bronze.at(spark, data_dir), enriched=stored["int_bookings_enriched"], listing_metrics=stored["int_listings_with_metrics"]
+    )
+    checked = selected.intersection(checks.NOT_NULL)
+    views = {name: spark.table(f"silver.{name}") for name in STAGED}
+    counts = reduce(DataFrame.unionByName, [
+        df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("model"), F.lit(name in selected).alias("selected"), "row_count")
+        for name, df in {**views, **stored}.items()
+    ])
+    if not checked:  # marts have no checks of their own
+        return counts.select("*", F.lit(0).cast("long").alias("checks_run"), F.lit(0).cast("long").alias("checks_failed"))
+    root = store_root(spark, data_dir)
+    report = publish_table(checks.quality_report(relations, checked), root, "gold", "partial_quality_report")
+    failed = F.count_if(~F.col("passed"))
+    publish_table(report.agg(F.count("*").alias("checks_run"), failed.alias("checks_failed"), (failed == 0).alias("passed")), root, "gold", "run_outcome")
+    per_model = report.groupBy(F.col("table_name").alias("model")).agg(F.count("*").alias("checks_run"), failed.alias("checks_failed"))
+    return counts.join(per_model, "model", "left").fillna(0, ["checks_run", "checks_failed"])
+
+
+def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all eleven relations; ``layer, name, kind, row_count`` as found under their names."""
+    publish_models(spark, data_dir)
     snap_listings(spark, data_dir)
     snap_hosts(spark, data_dir)
     return published_relations(spark)

@@ -8,6 +8,7 @@ in bronze, which re-deliveries always cause.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -240,19 +241,22 @@ def _profile_rows(rel: Relations, table: str) -> DataFrame:
     return stacked.select(F.lit(table).alias("table_name"), "r.check_name", "r.column_name", "r.failures")
 
 
-def quality_report(rel: Relations) -> DataFrame:
-    """All 58 checks: ``table_name, check_name, column_name, failures, passed``.
+def quality_report(rel: Relations, tables: Collection[str] = tuple(NOT_NULL)) -> DataFrame:
+    """All 58 checks, or those of some tables: ``table_name, check_name, column_name, failures, passed``.
 
     Each relation is scanned once for its not-null, unique and accepted-values checks and
     its row assertions; the relationships and orphan bookings take one anti-join each.
     """
-    frames = [_profile_rows(rel, t) for t in NOT_NULL]
+    frames = [_profile_rows(rel, t) for t in NOT_NULL if t in tables]
     for child, col, parent, field in RELATIONSHIPS:
+        if child not in tables:
+            continue
         frames.append(_count_row(
             check_relationship(rel[child], col, rel[parent], field), child, "relationships", col,
             F.sum("occurrences"),
         ))
-    frames.append(_count_row(assertion(rel, "assert_no_orphan_bookings"), "stg_bookings", "assert_no_orphan_bookings", None))
+    if "stg_bookings" in tables:
+        frames.append(_count_row(assertion(rel, "assert_no_orphan_bookings"), "stg_bookings", "assert_no_orphan_bookings", None))
     report = _union(frames)
     return report.withColumn("passed", F.col("failures") == 0).select(*REPORT_COLUMNS)
 
