@@ -9,12 +9,12 @@ backpropagation through time in numpy, on excerpts of labelled documents.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -26,7 +26,7 @@ HIDDEN = 8
 # Spans that go through the network together; their states fit a processor's cache.
 SPANS_AT_ONCE = 2048
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 PREDICTION = StructType([StructField("lang", StringType()), StructField("score", DoubleType())])
 
 

@@ -30,6 +30,8 @@ from stayflow.llm.batches import each_text
 SPACE = "▁"
 # Encoded words that a worker process keeps in each of two generations.
 WORDS_KEPT = 400_000
+LONGEST_KEPT = 64
+PAIRS_KEPT = 1_000_000
 
 codecs.register_error("each-byte", lambda e: ("�", e.start + 1))
 
@@ -95,6 +97,8 @@ class PieceCodec:
         """Whether merging the joined text of two pieces gives the two pieces."""
         known = self.apart.get((left, right))
         if known is None:
+            if len(self.apart) >= PAIRS_KEPT:
+                self.apart.clear()
             known = self.apart[left, right] = self.merge(left + right) == [left, right]
         return known
 
@@ -172,6 +176,8 @@ class _Words(dict):
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > LONGEST_KEPT:  # text without spaces is one word
+            return self.codec.piece_ids(SPACE + word)
         if len(self) >= WORDS_KEPT:
             self.older = dict(self)
             self.clear()
@@ -195,7 +201,10 @@ def read_model(path: str) -> bytes:
 
 
 def encode(text: Column, model: bytes) -> Column:
-    """Ids of a text column as packed little-endian unsigned 32-bit integers."""
+    """Ids of a text column as packed little-endian unsigned 32-bit integers.
+
+    A null text counts as empty: its ids are those of begin and end.
+    """
 
     @F.arrow_udf(BinaryType())
     def run(texts: pa.Array) -> pa.Array:

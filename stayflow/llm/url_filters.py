@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # Public suffixes of more than one label that hosts are registered under.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "co.in", "co.za")
 
+# Hosts that are numeric addresses have no domain above them.
+ADDRESS = r"^([0-9]+\.){3}[0-9]+$|^\["
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -58,14 +61,19 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def registered_domain(host: Column, suffixes: Sequence[str] = LONG_SUFFIXES) -> Column:
-    """The public suffix with one more label; a host without a dot is its own domain."""
-    long = F.substring_index(host, ".", -2).isin(*suffixes)
-    return F.when(long, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+    """The public suffix with one more label, without a port.
+
+    A host without a dot is its own domain, and so is a numeric address.
+    """
+    name = F.regexp_replace(host, r":[0-9]*$", "")
+    long = F.substring_index(name, ".", -2).isin(*suffixes)
+    domain = F.when(long, F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2))
+    return F.when(name.rlike(ADDRESS), name).otherwise(domain)
 
 
 def suffix_of(domain: Column) -> Column:
-    """A registered domain without its first label; a domain without a dot is its own suffix."""
-    return F.regexp_replace(domain, r"^[^.]*\.", "")
+    """A registered domain without its first label; one without a dot, or an address, is its own suffix."""
+    return F.when(domain.rlike(ADDRESS), domain).otherwise(F.regexp_replace(domain, r"^[^.]*\.", ""))
 
 
 def prior_strength(level: DataFrame, mean: float) -> float:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -203,3 +204,20 @@ def test_layouts_are_recognised_record_by_record(spark):
         3: ("instruction with input", [("user", "do\n\nthis"), ("assistant", "done")]),
         4: ("conversations", [("user", "hi"), ("assistant", "ho")]), 5: (None, []), 6: (None, []),
     }
+
+
+def test_ports_and_addresses_in_domains(spark):
+    hosts = {"a.b.com:8080": ("b.com", "com"), "10.0.0.1": ("10.0.0.1",) * 2, "10.0.0.1:81": ("10.0.0.1",) * 2,
+             "x.y.co.uk": ("y.co.uk", "co.uk"), "localhost": ("localhost",) * 2, "[::1]": ("[::1]",) * 2}
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string")
+    domain = url_filters.registered_domain(F.col("host"))
+    assert {r[0]: (r[1], r[2]) for r in rows.select("host", domain, url_filters.suffix_of(domain)).collect()} == hosts
+
+
+def test_chosen_shards_have_the_highest_draw(spark):
+    weights = [1.0, 2.5, 0.5, 1.0]
+    keys = spark.range(500).withColumn("shard", sharding.shard_of(F.col("id"), weights))
+    hashes = keys.select("id", "shard", F.array(*(F.xxhash64("id", F.lit(i)) for i in range(4))).alias("h")).collect()
+    for r in hashes:
+        draws = [-w / math.log(((h % 2**64 >> 11) + 0.5) / 2**53) for h, w in zip(r.h, weights)]
+        assert r.shard == draws.index(max(draws))

@@ -145,3 +145,10 @@ def test_language_of_odd_texts_and_gradients(spark):
         step = np.zeros_like(recurrent)
         step[at] = 1e-2
         assert gradient[at] == pytest.approx((loss(recurrent + step) - loss(recurrent - step)) / 2e-2, rel=0.05, abs=0.02)
+
+
+def test_signs_and_fractions_are_no_letters(spark):
+    labelled = spark.createDataFrame([(1, "some words", "en"), (2, "andere Wörter", "de")], "doc_id long, text string, lang string")
+    network = language_id.fit(labelled)
+    found = rows(spark, ["² ½ 12", "x²", None]).select("doc_id", language_id.identify(F.col("text"), network)["lang"].alias("lang")).collect()
+    assert {r.doc_id for r in found if r.lang == "und"} == {0, 2}
