@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stayflow.functions.numeric import exact_mean, mean_as_double, percent
 from stayflow.functions.rules import classify
 from stayflow.functions.temporal import month_key
-from stayflow.operators.relational import attach_metrics, count_where, enrich
+from stayflow.operators.relational import attach_metrics, count_where, enrich, spread
 
 MART_LISTINGS_COLUMNS_EXTRA = ["host_name", "is_superhost", "response_rate", "acceptance_rate", "host_since"]
 MART_REVENUE_COLUMNS = [
@@ -87,7 +87,7 @@ def mart_revenue(enriched: DataFrame, listings: DataFrame) -> DataFrame:
     from the enriched booking (frozen at load), country from the current listing.  Revenue
     excludes cancelled bookings; pending and NULL statuses count in the total only.
     """
-    joined = enriched.join(listings.select("listing_id", "country"), "listing_id", "inner")
+    joined = enriched.join(spread(listings.select("listing_id", "country")), "listing_id", "inner")
     keys = ["city", "country", "room_type", month_key("check_in").alias("booking_month")]
     return finish_revenue(revenue_partials(joined, keys))
 

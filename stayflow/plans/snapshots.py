@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stayflow.functions.parse import parse_flag
 from stayflow.functions.temporal import utc_midnight
 from stayflow.operators.dedup import latest_per_key
+from stayflow.operators.relational import spread
 from stayflow.operators.scd2 import IS_CURRENT, VALID_FROM, VALID_TO, scd2_apply, scd2_replay, version_at
 from stayflow.sources.schemas import HOSTS, LISTINGS
 
@@ -102,18 +103,19 @@ def bookings_with_listing_version(bookings: DataFrame, snap: DataFrame) -> DataF
 
     An equi-join on ``listing_id`` with the validity interval as a join condition; the
     versions of one listing are few, so even a listing holding many bookings joins
-    against a handful of rows.
+    against a handful of rows.  The history is dealt out evenly first, so that Spark can split the
+    bookings of such a listing.
     """
     b = bookings.select("booking_id", "listing_id", "ingestion_date", "total_price_usd").withColumn(
         "__t", utc_midnight("ingestion_date")
     )
-    v = snap.select(
+    v = spread(snap.select(
         F.col("listing_id").alias("__l"),
         F.col("price_usd").alias("version_price_usd"),
         F.col("room_type").alias("version_room_type"),
         F.col(VALID_FROM).alias("version_valid_from"),
         F.col(VALID_TO).alias("__to"),
-    )
+    ))
     cond = (
         (b["listing_id"] == v["__l"])
         & (v["version_valid_from"] <= b["__t"])

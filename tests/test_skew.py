@@ -6,11 +6,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from stayflow.operators.dedup import latest_per_key
 from stayflow.operators.relational import enrich
-from stayflow.plans import intermediate, marts
+from stayflow.plans import intermediate, marts, snapshots
 from stayflow.plans.layers import Bronze
 from stayflow.sources.schemas import BOOKINGS, HOSTS, LISTINGS, REVIEWS
 from tests.rows import booking, host, listing, raw
@@ -54,8 +55,19 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark):
     assert "partial_count(distinct" in host_plan or "partial_count(" in host_plan
 
 
-def test_the_partition_of_a_hot_key_is_split(spark):
-    """Lookups of current rows, with small partitions and without broadcasts."""
+def _with_city(bookings, bronze):
+    return enrich(bookings, bronze.current.listings, "listing_id", ["city"]).where("city = 'Town'")
+
+
+def _with_version(bookings, bronze):
+    rows = bookings.select(F.col("id").alias("booking_id"), "listing_id", F.lit("2024-06-01").alias("ingestion_date"), F.lit(1).alias("total_price_usd"))
+    history = snapshots.replay_history(bronze.listings, snapshots.LISTING_SNAPSHOT)
+    return snapshots.bookings_with_listing_version(rows, history).where("version_price_usd = '100.00'")
+
+
+@pytest.mark.parametrize("join", [_with_city, _with_version])
+def test_the_partition_of_a_hot_key_is_split(spark, join):
+    """Lookups of current rows and of versions, with small partitions and without broadcasts."""
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
@@ -64,12 +76,11 @@ def test_the_partition_of_a_hot_key_is_split(spark):
     try:
         for k, v in conf.items():
             spark.conf.set(k, v)
-        cur = _skewed(spark).current
         bookings = spark.range(30_000).select(
             F.col("id"), F.when(F.col("id") % 3 > 0, "HOT").otherwise(F.concat(F.lit("L"), F.col("id") % 50)).alias("listing_id")
         ).repartition(8)
-        joined = enrich(bookings, cur.listings, "listing_id", ["city"])
-        assert joined.where("city = 'Town'").count() == 30_000
+        joined = join(bookings, _skewed(spark))
+        assert joined.count() == 30_000
         joined.collect()
         assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
     finally:
