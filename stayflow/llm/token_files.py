@@ -16,6 +16,7 @@ import os
 import re
 import struct
 import uuid
+from array import array
 from collections.abc import Collection, Iterator
 from functools import lru_cache
 
@@ -43,6 +44,13 @@ SPACE = re.compile(r"[ \n]")
 # Ids of words up to this many bytes are remembered, for so many words at once (some 100 MB).
 SHORT = 40
 REMEMBERED = 1 << 19
+# In words of ASCII characters and small Latin letters, tokens never cross these parts.
+PLAIN = re.compile(rb"(?:[!-~]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+PART = re.compile(rb"'(?:[stmd]|re|ve|ll)|(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+|[0-9]|[!-/:-@\[-`{-~]+")
+
+# Vocabularies over bytes write each as one visible character: bytes that are none take those from 256 on.
+HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = {byte: 256 + place for place, byte in enumerate(HIDDEN)}
 
 
 class DamagedFile(ValueError):
@@ -52,14 +60,18 @@ class DamagedFile(ValueError):
 class WordEncoder:
     """Encodes text with a vocabulary in lower case whose tokens never hold white space.
 
-    What stands between white space is encoded on its own, so frequent words are encoded once.
+    What stands between white space is encoded on its own, so frequent words are encoded once.  Plain
+    words are cut into letters, digits and signs, as the tokenizer does, and only their new parts are
+    merged; other words take the tokenizer's whole way through Unicode.
     """
 
     def __init__(self, vocabulary: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already keep all cores busy
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # control strings in texts are plain text
+        self.merge = self.tokenizer.model.tokenize
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Packed ids of a text."""
@@ -69,15 +81,29 @@ class WordEncoder:
         words = text.encode().lower().split()  # the vocabulary has lower case only
         found = list(map(self.known.get, words))
         if None in found:
-            new = list({w for w, ids in zip(words, found) if ids is None})
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            ids_of = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded)}
+            ids_of = self._encode_new({w for w, ids in zip(words, found) if ids is None})
             found = [ids_of[w] if ids is None else ids for w, ids in zip(words, found)]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             self.known.update((w, ids) for w, ids in ids_of.items() if len(w) <= SHORT)
         return b"".join(found)
 
+    def _encode_new(self, words: set[bytes]) -> dict[bytes, bytes]:
+        plain = {w for w in words if len(w) <= SHORT and PLAIN.fullmatch(w)}
+        ids_of = {w: b"".join(map(self._encode_part, PART.findall(w))) for w in plain}
+        others = list(words - plain)
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        return ids_of | {w: array("I", e.ids).tobytes() for w, e in zip(others, encoded)}
+
+    def _encode_part(self, part: bytes) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            if len(self.parts) > REMEMBERED:
+                self.parts.clear()
+            letters = part.decode("latin-1").translate(BYTE_LETTERS)
+            ids = self.parts[part] = array("I", [token.id for token in self.merge(letters)]).tobytes()
+        return ids
+
 
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: str) -> WordEncoder:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 from glob import glob
 
@@ -42,6 +43,16 @@ def test_ids_come_back_in_order(spark):
         start += len(ids)
 
 
+def test_words_have_the_ids_of_the_tokenizer():
+    """Made-up words of letters, digits, signs and apostrophes, in and beyond the plain characters."""
+    encoder = token_files.WordEncoder(vocabulary())
+    draw = random.Random(3)
+    for _ in range(20_000):
+        word = "".join(draw.choices("ab'stmdrevl09.,!$<|> éßÿ÷×Éñ\x01\x7f\n²½ſK", k=draw.randint(1, 9)))
+        ids = encoder.tokenizer.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(word), "<u4").tolist() == ids, word
+
+
 def packed_rows(spark, rows):
     return spark.createDataFrame([(k, bytearray(np.array(v, "<u4").tobytes()) if v is not None else None) for k, v in rows], "doc_id long, ids binary")
 
