@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.operators.dedup import latest_per_key
 from stayflow.plans.staging import stg_bookings, stg_hosts, stg_listings, stg_reviews
+from stayflow.sources.landing import read_bronze
 from stayflow.sources.schemas import BOOKINGS, HOSTS, LISTINGS, REVIEWS
 from stayflow.sources.tables import path_exists, read_raw
 
@@ -46,7 +47,7 @@ class Bronze:
         def table(ent) -> DataFrame:
             path = f"{root}/{ent.table}"
             if path_exists(spark, path):
-                return read_raw(spark, path, ent)
+                return read_bronze(spark, path, ent).select(*ent.raw_columns)
             return spark.createDataFrame([], ent.schema)
 
         return cls(table(HOSTS), table(LISTINGS), table(BOOKINGS), table(REVIEWS))

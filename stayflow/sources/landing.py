@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stayflow.sources.compaction import read_compacted
 from stayflow.sources.schemas import ENTITIES, Entity
 
 # Marker for "no value" in the CSV reader: only an unquoted empty field becomes NULL.
@@ -201,9 +202,9 @@ def new_load_id() -> str:
 
 
 def read_bronze(spark: SparkSession, path: str, entity: Entity | str) -> DataFrame:
-    """A pipeline bronze table with its lineage columns."""
+    """A pipeline bronze table with its lineage columns, merged or not."""
     ent = ENTITIES[entity] if isinstance(entity, str) else entity
-    return spark.read.schema(bronze_schema(ent)).parquet(path)
+    return read_compacted(spark, path, bronze_schema(ent))
 
 
 def loaded_records(bronze: DataFrame, entity: Entity) -> DataFrame:
