@@ -31,21 +31,21 @@ def write_version(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def list_versions(spark: SparkSession, root: str, prefix: str = "batch=") -> list[int]:
-    """Numbers of the ``<prefix><n>`` version folders under ``root`` (empty when there is none)."""
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders under ``root`` whose write has finished, sorted."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        digits = name[len(prefix):]
-        if status.isDirectory() and name.startswith(prefix) and digits.isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(digits))
-    return sorted(out)
+    folders = [s.getPath() for s in fs.listStatus(path) if s.isDirectory()]
+    return sorted(f.getName() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+
+
+def list_versions(spark: SparkSession, root: str, prefix: str = "batch=") -> list[int]:
+    """Numbers of the ``<prefix><n>`` version folders under ``root`` (empty when there is none)."""
+    names = [f[len(prefix):] for f in finished_folders(spark, root) if f.startswith(prefix)]
+    return sorted(int(n) for n in names if n.isdigit())
 
 
 def version_path(root: str, n: int, prefix: str = "batch=") -> str:

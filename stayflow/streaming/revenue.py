@@ -1,37 +1,45 @@
 """The revenue mart kept current while bookings, listings and hosts arrive as streams.
 
-One streaming query lands the three raw streams (tagged with their table) in a
-``received`` table through Spark's Parquet file sink.  The sink records every committed
-micro-batch in its metadata log, so a restart from the checkpoint neither loses nor
-repeats a batch, and readers see exactly the committed batches.
-
-The mart is the revenue mart over the received rows, computed with the same plan as the
-batch mart (newest delivery per key, staging, enrichment, one aggregate): read live with
-``published_mart`` it always equals the mart over every row received so far, and
-``publish_mart`` stores it as a table version for consumers.  The stream itself does no
-per-batch rescans of earlier batches.
+A micro-batch never reads earlier deliveries again.  Two things are kept between batches:
+
+* as keyed state, the newest delivery of each booking and listing, so that a later one takes back
+  what the replaced one had added (``stayflow.streaming.replacements``);
+* as a table, each listing's place (city, country, room type) and its bookings' totals per
+  check-in month, so that a listing that moves takes its totals along, and bookings that arrive
+  before their listing count once it is there.
+
+The changes of a batch are added to that table, which is far smaller than the bookings, and written
+as its next version; ``read_published`` adds the mart up from the latest one.  Versions are named
+after their batch: one that is repeated after a restart starts from the version before it, so
+nothing counts twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stayflow.plans import intermediate, marts
-from stayflow.plans.layers import Bronze
-from stayflow.sources.schemas import BOOKINGS, BY_TABLE, HOSTS, LISTINGS, REVIEWS
-from stayflow.sources.tables import list_versions, version_path
+from stayflow.functions.parse import normalize_code
+from stayflow.functions.temporal import month_key
+from stayflow.plans.marts import finish_revenue, merge_revenue_partials
+from stayflow.plans.staging import BOOKING_TYPES
+from stayflow.sources.schemas import BOOKINGS, BY_TABLE, HOSTS, LISTINGS
+from stayflow.sources.tables import finished_folders
+from stayflow.streaming.replacements import delivery_order, replacements
 
 TABLE_TAG = "_table"
 STREAMED = (BOOKINGS, LISTINGS, HOSTS)
-
-
-def _paths(state_root: str) -> dict[str, str]:
-    r = state_root.rstrip("/")
-    return {"received": f"{r}/received", "checkpoint": f"{r}/checkpoints/revenue"}
+PLACE = ["city", "country", "room_type"]
+MEASURES = {
+    **dict.fromkeys(["total_bookings", "confirmed_bookings", "cancelled_bookings", "completed_bookings",
+                     "live_priced"], "bigint"),
+    "live_revenue": "decimal(20,2)",
+}
+SHARE = "listing_id string, booking_month string, " + ", ".join(f"{m} {t}" for m, t in MEASURES.items())
 
 
 def received_columns() -> list[str]:
@@ -50,55 +58,115 @@ def tag_deliveries(streams: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _order(entity, key: str):
+    return delivery_order("ingestion_date", [c for c in entity.raw_columns if c not in (key, "ingestion_date")])
+
+
+def revenue_facts(deliveries: DataFrame) -> DataFrame:
+    """Tagged raw rows as deliveries of what the mart needs: a booking's share of its listing's
+    totals, a listing's place.  Facts are NULL for rows that staging drops.  Hosts bring nothing,
+    since no column of the mart depends on them."""
+    status = normalize_code("booking_status")
+    price = F.when(status != "cancelled", BOOKING_TYPES["total_price_usd"]("total_price_usd"))
+    share = F.struct(
+        "listing_id",
+        month_key(BOOKING_TYPES["check_in"]("check_in")).alias("booking_month"),
+        F.lit(1).alias("total_bookings"),
+        *[status.eqNullSafe(s).cast("int").alias(f"{s}_bookings") for s in ("confirmed", "cancelled", "completed")],
+        price.isNotNull().cast("int").alias("live_priced"),
+        F.coalesce(price, F.lit(0)).alias("live_revenue"),
+    )
+    place = F.struct(*[F.trim(c).alias(c) for c in PLACE])
+    is_booking = F.col(TABLE_TAG) == BOOKINGS.table
+    return deliveries.where(F.col(TABLE_TAG).isin(BOOKINGS.table, LISTINGS.table)).select(
+        F.col(TABLE_TAG).alias("kind"),
+        F.when(is_booking, F.col("booking_id")).otherwise(F.col("listing_id")).alias("id"),
+        F.when(is_booking, _order(BOOKINGS, "booking_id")).otherwise(_order(LISTINGS, "listing_id")).alias("delivery"),
+        F.when(is_booking & F.col("listing_id").isNotNull(), F.to_json(share))
+        .when(~is_booking & F.col("host_id").isNotNull(), F.to_json(place)).alias("facts"),
+    )
+
+
+def listing_changes(changes: DataFrame, batch: int) -> DataFrame:
+    """Rows to add to the listings' table: signed shares of bookings, and new places of listings."""
+    is_place = F.col("kind") == LISTINGS.table
+    share = F.from_json("facts", SHARE)
+    # A place that is replaced needs no row of its own: the new one comes in the same batch.
+    return changes.where(F.when(is_place, F.col("sign") == 1).otherwise(F.col("facts").isNotNull())).select(
+        F.when(is_place, F.col("id")).otherwise(share["listing_id"]).alias("listing_id"),
+        is_place.alias("is_place"),
+        share["booking_month"].alias("booking_month"),
+        *[(share[m] * F.col("sign")).cast(t).alias(m) for m, t in MEASURES.items()],
+        F.when(is_place, F.from_json("facts", ", ".join(f"{c} string" for c in PLACE))).alias("place"),
+        F.lit(batch).cast("bigint").alias("batch"),
+    )
+
+
+def add_changes(listings: DataFrame) -> DataFrame:
+    """One row per listing and check-in month with its totals, and one per listing with its place."""
+    return listings.groupBy("listing_id", "is_place", "booking_month").agg(
+        *[F.sum(m).cast(t).alias(m) for m, t in MEASURES.items()],
+        F.max_by("place", "batch").alias("place"),
+        F.max("batch").alias("batch"),
+    )
+
+
+def mart_from_totals(listings: DataFrame) -> DataFrame:
+    """The revenue mart from the listings' table."""
+    places = listings.where("is_place AND place IS NOT NULL").select("listing_id", "place.*")
+    totals = listings.where("NOT is_place AND total_bookings > 0").drop("place")
+    priced = F.when(F.col("live_priced") > 0, F.col("live_revenue"))
+    joined = totals.withColumn("live_revenue", priced).join(places, "listing_id")
+    return finish_revenue(merge_revenue_partials(joined, [*PLACE, "booking_month"]))
+
+
+def _root(state_root: str, name: str) -> str:
+    return f"{state_root.rstrip('/')}/{name}"
+
+
+def _batch_of(folder: str) -> int:
+    return int(folder.removeprefix("batch=").partition("-")[0])
+
+
+def publish_changes(changes: DataFrame, batch: int, state_root: str) -> None:
+    """Publish the listings' table with a batch's changes as its next version."""
+    spark = changes.sparkSession
+    listings = _root(state_root, "listings")
+    version = f"batch={batch:012d}-{uuid.uuid4().hex[:8]}"  # a repeated batch gets a folder of its own
+    before = [f for f in finished_folders(spark, listings) if _batch_of(f) < batch]
+    rows = listing_changes(changes, batch)
+    if before:
+        rows = spark.read.parquet(f"{listings}/{before[-1]}").unionByName(rows)
+    add_changes(rows).write.parquet(f"{listings}/{version}")
+
+
 def start_streaming_mart_revenue(
     deliveries: DataFrame,
     state_root: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the query over ``deliveries``: a stream of raw bookings, listings and hosts rows
-    tagged with their table in ``_table`` (see ``tag_deliveries``)."""
-    paths = _paths(state_root)
+    tagged with their table in ``_table`` (see ``tag_deliveries``).  Each micro-batch publishes its
+    changes; started again with the same ``state_root``, the query goes on where it stopped.
+
+    The keyed state uses the session's state store; choose Spark's RocksDB store where the newest
+    deliveries outgrow the executors' memory.
+    """
     return (
-        deliveries.select(*received_columns())
+        replacements(revenue_facts(deliveries.select(*received_columns())))
         .writeStream.queryName("streaming_mart_revenue")
-        .format("parquet")
-        .option("path", paths["received"])
-        .option("checkpointLocation", paths["checkpoint"])
+        .outputMode("append")
+        .option("checkpointLocation", _root(state_root, "checkpoints/revenue"))
         .trigger(**(trigger or {"processingTime": "0 seconds"}))
+        .foreachBatch(lambda changes, batch: publish_changes(changes, batch, state_root))
         .start()
     )
 
 
-def received(spark: SparkSession, state_root: str) -> Bronze:
-    """Every committed row so far, as raw tables (reviews are not streamed: empty)."""
-    rows = spark.read.parquet(_paths(state_root)["received"])
-
-    def table(ent) -> DataFrame:
-        return rows.where(F.col(TABLE_TAG) == ent.table).select(*ent.raw_columns)
-
-    return Bronze(table(HOSTS), table(LISTINGS), table(BOOKINGS), spark.createDataFrame([], REVIEWS.schema))
-
-
-def published_mart(spark: SparkSession, state_root: str) -> DataFrame:
-    """The revenue mart over every row received by the committed batches."""
-    bronze = received(spark, state_root)
-    return marts.mart_revenue(intermediate.int_bookings_enriched(bronze), bronze.current.listings)
-
-
-def publish_mart(spark: SparkSession, state_root: str) -> str:
-    """Write the mart over every committed batch as a new version under ``<state>/mart`` for
-    consumers that read tables, and return its folder; readers take the highest version."""
-    root = f"{state_root.rstrip('/')}/mart"
-    done = list_versions(spark, root)
-    path = version_path(root, (done[-1] + 1) if done else 0)
-    published_mart(spark, state_root).write.mode("overwrite").parquet(path)
-    return path
-
-
-def read_published(spark: SparkSession, state_root: str) -> DataFrame:
-    """The most recently published mart version."""
-    root = f"{state_root.rstrip('/')}/mart"
-    done = list_versions(spark, root)
+def read_published(spark: SparkSession, state_root: str, batch: int | None = None) -> DataFrame:
+    """The revenue mart as it stands after the latest micro-batch, or stood after ``batch``."""
+    root = _root(state_root, "listings")
+    done = [f for f in finished_folders(spark, root) if batch is None or _batch_of(f) == batch]
     if not done:
-        raise RuntimeError("no mart has been published yet")
-    return spark.read.parquet(version_path(root, done[-1]))
+        raise RuntimeError("no such batch has been published yet")
+    return mart_from_totals(spark.read.parquet(f"{root}/{done[-1]}"))
