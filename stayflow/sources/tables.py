@@ -31,15 +31,16 @@ def write_version(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders under ``root``, sorted (empty when there is no such folder)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()) if fs.exists(path) else []
+
+
 def finished_folders(spark: SparkSession, root: str) -> list[str]:
     """Names of the folders under ``root`` whose write has finished, sorted."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    folders = [s.getPath() for s in fs.listStatus(path) if s.isDirectory()]
-    return sorted(f.getName() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+    return [f for f in subfolders(spark, root) if path_exists(spark, f"{root}/{f}/_SUCCESS")]
 
 
 def list_versions(spark: SparkSession, root: str, prefix: str = "batch=") -> list[int]:

@@ -28,7 +28,7 @@ from stayflow.functions.temporal import month_key
 from stayflow.plans.marts import finish_revenue, merge_revenue_partials
 from stayflow.plans.staging import BOOKING_TYPES
 from stayflow.sources.schemas import BOOKINGS, BY_TABLE, HOSTS, LISTINGS
-from stayflow.sources.tables import finished_folders
+from stayflow.sources.tables import finished_folders, subfolders, version_path
 from stayflow.streaming.replacements import delivery_order, replacements
 
 TABLE_TAG = "_table"
@@ -124,20 +124,23 @@ def _root(state_root: str, name: str) -> str:
     return f"{state_root.rstrip('/')}/{name}"
 
 
-def _batch_of(folder: str) -> int:
-    return int(folder.removeprefix("batch=").partition("-")[0])
+def _published(spark: SparkSession, state_root: str, batch: int) -> DataFrame | None:
+    """The listings' table after ``batch``; attempts at one batch hold the same rows."""
+    folder = version_path(_root(state_root, "listings"), batch)
+    done = finished_folders(spark, folder)
+    return spark.read.parquet(f"{folder}/{done[0]}") if done else None
 
 
 def publish_changes(changes: DataFrame, batch: int, state_root: str) -> None:
     """Publish the listings' table with a batch's changes as its next version."""
-    spark = changes.sparkSession
-    listings = _root(state_root, "listings")
-    version = f"batch={batch:012d}-{uuid.uuid4().hex[:8]}"  # a repeated batch gets a folder of its own
-    before = [f for f in finished_folders(spark, listings) if _batch_of(f) < batch]
     rows = listing_changes(changes, batch)
-    if before:
-        rows = spark.read.parquet(f"{listings}/{before[-1]}").unionByName(rows)
-    add_changes(rows).write.parquet(f"{listings}/{version}")
+    if batch > 0:
+        before = _published(changes.sparkSession, state_root, batch - 1)
+        if before is None:
+            raise RuntimeError(f"the totals of batch {batch - 1} are missing under {state_root}")
+        rows = before.unionByName(rows)
+    attempt = f"{version_path(_root(state_root, 'listings'), batch)}/{uuid.uuid4().hex}"
+    add_changes(rows).write.parquet(attempt)
 
 
 def start_streaming_mart_revenue(
@@ -165,8 +168,10 @@ def start_streaming_mart_revenue(
 
 def read_published(spark: SparkSession, state_root: str, batch: int | None = None) -> DataFrame:
     """The revenue mart as it stands after the latest micro-batch, or stood after ``batch``."""
-    root = _root(state_root, "listings")
-    done = [f for f in finished_folders(spark, root) if batch is None or _batch_of(f) == batch]
-    if not done:
-        raise RuntimeError("no such batch has been published yet")
-    return mart_from_totals(spark.read.parquet(f"{root}/{done[-1]}"))
+    batches = [batch] if batch is not None else [
+        int(f.removeprefix("batch=")) for f in reversed(subfolders(spark, _root(state_root, "listings")))]
+    for number in batches:
+        listings = _published(spark, state_root, number)
+        if listings is not None:
+            return mart_from_totals(listings)
+    raise RuntimeError("no such batch has been published yet")
