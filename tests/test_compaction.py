@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import Counter
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from stayflow.sources.compaction import compact, replaced_folders
 from stayflow.sources.landing import bronze_schema, read_bronze, write_load
 from stayflow.sources.schemas import HOSTS
+from stayflow.streaming.ingest import bronze_path, ingest_stream
 
 SCHEMA = bronze_schema(HOSTS)
 
@@ -80,3 +82,17 @@ def _check_large_dates(spark, path):
     assert count == 1200 and 1 < has < had
     assert rows(spark, path) == before
     assert report(compact(spark, path, SCHEMA, target_bytes=8000)) == {"2025-01-01": (1200, has, has)}
+
+
+def test_files_of_one_batch_can_be_loads_of_their_own(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = f"{root}/landing/hosts/ingestion_date=2025-01-01"
+    os.makedirs(folder)
+    for name in "abc":  # made-up files with one host each
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write(",".join(HOSTS.columns) + "\n" + ",".join([f"H{name}"] * len(HOSTS.columns)) + "\n")
+    stream = ingest_stream(spark, f"{root}/landing", root, "hosts", {"availableNow": True}, apart=True)
+    stream.awaitTermination()
+    assert stream.exception() is None
+    assert os.listdir(f"{root}/checkpoints/ingest_hosts/commits").count("0") == 1
+    assert report(compact(spark, bronze_path(root, HOSTS), SCHEMA)) == {"2025-01-01": (3, 3, 1)}
