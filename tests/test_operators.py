@@ -241,3 +241,18 @@ def test_landing_files_are_read_by_their_own_header(spark, tmp_path):
         own = width + int(r.file_path.rsplit("/", 1)[1].removesuffix(".csv"))
         assert (r.expected_fields, r.field_count) == (own, own + (0, -1, 1)[r.record_no - 1])
         assert r.malformed == (r.record_no > 1)
+
+
+def test_an_upsert_leaves_the_stored_table_where_it_is(spark):
+    first = bronze(spark, listings=[listing("L1")], bookings=[booking("B1"), booking("B2")])
+    stored = spark.createDataFrame(intermediate.int_bookings_enriched(first).collect(), intermediate.int_bookings_enriched(first).schema)
+    later = first.union(bronze(spark, bookings=[booking("B2", nights="3", ingestion_date="2024-01-02"), booking("B3", ingestion_date="2024-01-02")]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if Spark took the new rows for many
+    try:
+        merged = intermediate.int_bookings_enriched_run(later, stored)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.booking_id, r.nights) for r in merged.collect()) == [("B1", 2), ("B2", 3), ("B3", 2)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "LeftAnti" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
