@@ -31,15 +31,17 @@ def conflicting_bookings(bookings: DataFrame) -> DataFrame:
     ))
     days = stays.select("listing_id", moves.alias("m")).groupBy("listing_id", "m.day").agg(F.sum("m.begin").alias("begin"), F.sum("m.end").alias("end"))
     so_far = Window.partitionBy("listing_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = days.select(
-        F.col("listing_id").alias("_l"), F.col("day").alias("_day"),
-        (F.sum("begin").over(so_far) - F.col("begin")).alias("_begun"), F.sum("end").over(so_far).alias("_ended"),
+    running = days.select(
+        "listing_id", "day", (F.sum("begin").over(so_far) - F.col("begin")).alias("begun"), F.sum("end").over(so_far).alias("ended"),
+    )
+    # All days of a listing travel as one row, so that its bookings meet them in one join.
+    totals = running.groupBy("listing_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("day", F.struct("begun", "ended")))).alias("_days")
     )
-    begun, ended = totals.drop("_ended"), totals.drop("_begun")
     counted = (
-        stays.join(begun, (F.col("listing_id") == F.col("_l")) & (F.col("check_out") == F.col("_day"))).drop("_l", "_day")
-        .join(ended, (F.col("listing_id") == F.col("_l")) & (F.col("check_in") == F.col("_day"))).drop("_l", "_day")
-        .withColumn("conflicts", F.col("_begun") - F.col("_ended") - 1).where("conflicts > 0")
+        stays.join(totals, "listing_id")
+        .withColumn("conflicts", F.col("_days")[F.col("check_out")]["begun"] - F.col("_days")[F.col("check_in")]["ended"] - 1)
+        .where("conflicts > 0").drop("_days")
     )
     made = F.struct(F.col("created_at").isNull().alias("undated"), "created_at", "booking_id")
     nights = counted.select("booking_id", "listing_id", made.alias("_made"), F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("night"))

@@ -55,3 +55,8 @@ def test_newest_delivery_limits_each_key_before_the_shuffle(spark, data_root):
     plan = _plan(latest_per_key(raw, "booking_id"))
     before_shuffle = plan.split("Exchange hashpartitioning(booking_id", 1)[1]
     assert "WindowGroupLimit" in before_shuffle
+
+
+def test_conflicting_bookings_meet_the_days_of_their_listing_once(spark, data_root):
+    plan = models.conflicting_bookings(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") <= 5  # 3 plans read the counted bookings; 2 joins find who was first
