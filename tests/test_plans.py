@@ -60,3 +60,15 @@ def test_newest_delivery_limits_each_key_before_the_shuffle(spark, data_root):
 def test_conflicting_bookings_meet_the_days_of_their_listing_once(spark, data_root):
     plan = models.conflicting_bookings(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join Inner") <= 5  # 3 plans read the counted bookings; 2 joins find who was first
+
+
+def test_models_do_not_shuffle_columns_that_they_do_not_read(spark, data_root):
+    plan = _plan(intermediate.int_listings_with_metrics(Bronze.at(spark, f"{data_root}/sf0.001")))
+    assert "review_text" not in plan
+
+
+def test_new_bookings_are_looked_up_without_all_listings_and_hosts(spark, data_root):
+    bronze = Bronze.at(spark, f"{data_root}/sf0.001")
+    stored = intermediate.int_bookings_enriched(bronze.up_to("2024-12-30"))
+    plan = intermediate.int_bookings_enriched_run(bronze, stored)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == 2
