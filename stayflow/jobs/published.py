@@ -7,9 +7,11 @@ folder for each data folder, so the next run finds and replaces them.  The funct
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from functools import reduce
 from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from stayflow.plans.layers import EXPORT_LAYOUT, Bronze
 from stayflow.plans.views import STAGED, staging_query
 from stayflow.session import ensure_shared_root
 from stayflow.sources.catalog import publish_table, publish_view, stored_versions
+from stayflow.sources.schemas import ENTITIES
 
 MODELS = {
     "int_bookings_enriched": "silver", "int_listings_with_metrics": "silver", "snap_listings": "silver", "snap_hosts": "silver",
@@ -88,12 +91,16 @@ def snap_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_models(spark: SparkSession, data_dir: str, names: Collection[str] = tuple(INPUTS)) -> dict[str, DataFrame]:
     """Store and publish tables in an order in which each finds its inputs; tables not named are read as stored."""
-    bronze = Bronze.at(spark, data_dir)
-    cur, root = bronze.current, store_root(spark, data_dir)
+    root = store_root(spark, data_dir)
+    # Current rows that several of the tables are built from are stored once.
+    reads = Counter(i.removeprefix("stg_") for name in INPUTS if name in names for i in INPUTS[name])
+    shared = [entity for entity in ENTITIES if reads[entity] > 1]
+    folder = f"{root}/current/{uuid4().hex}"
+    cur = Bronze.at(spark, data_dir).for_models.materialize(spark, lambda name: f"{folder}/{name}", shared)
     done: dict[str, DataFrame] = {}
     builds = {
-        "int_bookings_enriched": lambda: intermediate.int_bookings_enriched(bronze),
-        "int_listings_with_metrics": lambda: intermediate.int_listings_with_metrics(bronze),
+        "int_bookings_enriched": lambda: intermediate.enrich_bookings(cur.bookings, cur.listings, cur.hosts),
+        "int_listings_with_metrics": lambda: intermediate.listings_with_metrics(cur.listings, cur.bookings, cur.reviews),
         "mart_listings": lambda: marts.mart_listings(done["int_listings_with_metrics"], cur.hosts),
         "mart_revenue": lambda: marts.mart_revenue(done["int_bookings_enriched"], cur.listings),
         "mart_host_performance": lambda: marts.mart_host_performance(cur.hosts, done["int_bookings_enriched"], cur.reviews),

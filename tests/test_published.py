@@ -14,6 +14,7 @@ from stayflow.plans.staging import STAGING
 from stayflow.plans.views import STAGED, staging_query
 from stayflow.sources.catalog import publish_table, stored_versions
 from stayflow.sources.schemas import ENTITIES
+from stayflow.sources.tables import subfolders
 from tests.frames import assert_same_rows, spark_rows
 from tests.rows import booking, bronze, host, listing
 
@@ -100,3 +101,12 @@ def test_tier_changes_tell_new_hosts_and_moved_ones(spark):
     after = mart(("a", "Good", D("4.30")), ("b", "Elite", D("4.80")), ("new", "No reviews yet", D(0)))
     found = {tuple(map(str, r)) for r in reports.host_tier_changes(before, after).collect()}
     assert found == {("b", "Good", "Elite", "4.20", "4.80"), ("new", "None", "No reviews yet", "None", "0.00")}
+
+
+def test_current_rows_that_several_tables_read_are_stored_once(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    root = f"{published.store_root(spark, data_dir)}/current"
+    before = set(subfolders(spark, root))
+    published.publish_models(spark, data_dir)
+    (run,) = set(subfolders(spark, root)) - before
+    assert subfolders(spark, f"{root}/{run}") == ["current_bookings", "current_hosts", "current_listings", "current_reviews"]
