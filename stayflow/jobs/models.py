@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayflow.operators.relational import tasks_for
 from stayflow.plans import booking_reports, intermediate, marts, reports, staging
 from stayflow.plans.layers import Bronze
 
@@ -122,7 +123,9 @@ def booking_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_occupied_nights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_occupied_nights(_bronze(spark, data_dir).current.bookings)
+    bronze = _bronze(spark, data_dir)
+    current = bronze.current_without({"bookings": ("payment_method", "created_at")})
+    return reports.monthly_occupied_nights(current.bookings, tasks_for(bronze.bookings))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,15 +164,25 @@ def booking_lead_time(bookings: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def monthly_occupied_nights(bookings: DataFrame) -> DataFrame:
+def monthly_occupied_nights(bookings: DataFrame, tasks: int | None = None) -> DataFrame:
     """Nights each listing is occupied per calendar month, and nights that are booked twice.
 
-    A stay covers the nights from check-in up to, but not including, check-out.
+    A stay covers the nights from check-in up to, but not including, check-out.  Stays are shuffled
+    once, cut at the months' ends and before they become single nights; ``tasks`` says over how many
+    tasks (see ``tasks_for``), by default as many as the session shuffles to.
     """
     stays = bookings.where((F.col("booking_status") != "cancelled") & (F.col("check_in") < F.col("check_out")))
-    nights = stays.select("listing_id", F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("night"))
-    booked = nights.groupBy("listing_id", "night").agg(F.count(F.lit(1)).alias("times"))
-    months = booked.groupBy("listing_id", month_key("night").alias("month")).agg(
+    last = F.date_sub("check_out", 1)
+    first_days = F.sequence(F.trunc("check_in", "month"), last, F.expr("interval 1 month"))
+    parts = stays.select("listing_id", "check_in", last.alias("last"), F.explode(first_days).alias("first_day")).select(
+        "listing_id", month_key("first_day").alias("month"),
+        F.greatest("check_in", "first_day").alias("first"), F.least("last", F.last_day("first_day")).alias("last"),
+    )
+    by_month = ["listing_id", "month"]
+    parts = parts.repartition(tasks, *by_month) if tasks else parts.repartition(*by_month)
+    nights = parts.select(*by_month, F.explode(F.sequence("first", "last")).alias("night"))
+    booked = nights.groupBy(*by_month, "night").agg(F.count(F.lit(1)).alias("times"))
+    months = booked.groupBy(*by_month).agg(
         F.sum("times").alias("booked_nights"),
         F.count(F.lit(1)).alias("occupied_nights"),
         F.count_if(F.col("times") > 1).alias("double_booked_nights"),
