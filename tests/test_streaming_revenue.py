@@ -58,3 +58,18 @@ def test_a_repeated_batch_adds_nothing(spark):
         revenue.publish_changes(changes, batch, root)
     assert [r["total_bookings"] for r in revenue.read_published(spark, root).collect()] == [2]
     assert [r["total_bookings"] for r in revenue.read_published(spark, root, batch=0).collect()] == [1]
+
+
+def test_a_batch_publishes_only_its_changes_until_the_next_whole_version(spark, monkeypatch):
+    monkeypatch.setattr(revenue, "WHOLE_EVERY", 3)
+    root = new_workspace(spark, "stream-test")
+    batches = [[booking("B1"), booking("B2"), booking("B3", check_in="2024-05-01")],
+               [booking("B4")], [booking("B5")], [booking("B6")], [booking("B7")]]
+    for batch, bookings in enumerate(batches):
+        rows = bronze(spark, listings=[] if batch else [listing("L1")], bookings=bookings)
+        changes = revenue.revenue_facts(_tagged(rows)).select("kind", "id", "facts", F.lit(1).alias("sign"))
+        revenue.publish_changes(changes, batch, root)
+    written = [spark.read.parquet(f"{root}/listings/batch={n:012d}/*").count() for n in range(len(batches))]
+    assert written == [4, 1, 1, 3, 1]  # the fourth holds the place and both months
+    totals = [sum(r["total_bookings"] for r in revenue.read_published(spark, root, n).collect()) for n in range(5)]
+    assert totals == [3, 4, 5, 6, 7]
