@@ -1,7 +1,7 @@
 """Generic DataFrame operators that know nothing about rentals."""
 
 from stayflow.operators.dedup import latest_per_key
-from stayflow.operators.incremental import high_water_mark, merge_upsert, newer_than
+from stayflow.operators.incremental import high_water_mark, merge_changes, merge_upsert, newer_than
 from stayflow.operators.quality import (
     check_accepted_values,
     check_not_null,
@@ -34,6 +34,7 @@ __all__ = [
     "enrich",
     "high_water_mark",
     "latest_per_key",
+    "merge_changes",
     "merge_upsert",
     "newer_than",
     "not_cancelled",

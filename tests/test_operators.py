@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from stayflow.operators.incremental import high_water_mark, merge_upsert, newer_than
+from stayflow.operators.incremental import high_water_mark, merge_changes, merge_upsert, newer_than
 from stayflow.plans import intermediate, snapshots
 from stayflow.plans.layers import Bronze
 from stayflow.sources.landing import (
@@ -90,6 +90,14 @@ def test_merge_replaces_inserts_and_is_idempotent(spark):
     assert sorted(spark_rows(merge_upsert(once, updates, "k"))) == sorted(spark_rows(once))
 
 
+def test_stored_changes_are_merged_in_their_order(spark):
+    target, *changes = (spark.createDataFrame(rows, "k string, v int") for rows in (
+        [("a", 1), ("b", 2)], [("b", 90), ("c", 30)], [("b", 20), ("d", None)], [("d", 4)],
+    ))
+    assert sorted(spark_rows(merge_changes(target, changes, "k"))) == [("a", 1), ("b", 20), ("c", 30), ("d", 4)]
+    assert merge_changes(target, [], "k") is target
+
+
 def test_incremental_bookings_keep_frozen_attributes_and_take_status_changes(spark):
     first = bronze(spark, listings=[listing("L1", city="Old")], bookings=[booking("B1", booking_status="confirmed")])
     stored = intermediate.int_bookings_enriched_run(first, None)

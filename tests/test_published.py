@@ -93,6 +93,21 @@ def test_only_outdated_bookings_are_repaired(spark):
     assert len(stored_versions(spark, state, "int_bookings_enriched")) == 2
 
 
+def test_repairs_find_moved_nulls_and_deliveries_of_one_date(spark):
+    stored = intermediate.int_bookings_enriched(bronze(spark, bookings=[
+        booking("SAME"), booking("OLDER", ingestion_date="2024-01-03"), booking("MOVED", check_in=None),
+        booking("TIED", guest_id="G1"), booking("UNUSABLE"), booking("GONE"),
+    ]))
+    now = bronze(spark, bookings=[
+        booking("SAME"), booking("SAME"), booking("OLDER", ingestion_date="2024-01-03"), booking("OLDER", nights="9"),
+        booking("MOVED", check_in=booking("X")["check_out"], check_out=None), booking("TIED", guest_id="G1"), booking("TIED", guest_id="G2"),
+        booking("UNUSABLE"), booking("UNUSABLE", listing_id=None, ingestion_date="2024-01-04"), booking("NEW"),
+    ])
+    unsettled = intermediate.unsettled_bookings(stored, now)
+    assert {r[0] for r in unsettled.collect()} == {"MOVED", "TIED", "UNUSABLE", "NEW"}
+    assert {r.booking_id for r in intermediate.outdated_bookings(stored, now, unsettled).collect()} == {"MOVED", "TIED", "NEW"}
+
+
 def test_tier_changes_tell_new_hosts_and_moved_ones(spark):
     def mart(*rows):
         return spark.createDataFrame(rows, "host_id string, performance_tier string, avg_rating decimal(14,2)").withColumn("is_superhost", F.lit(True))

@@ -12,6 +12,9 @@ def test_more_rows_get_more_tasks(spark, monkeypatch):
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert relational.tasks_for(spark.range(5)) == least
     assert relational.tasks_for(spark.range(10 * least + 1)) == least + 1
+    with relational.shuffling_for(spark.range(10 * least + 1)):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(least + 1)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(least)
 
 
 def test_occupied_nights_are_counted_in_as_many_tasks_as_given(spark):
