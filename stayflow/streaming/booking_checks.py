@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayflow.functions.parse import is_cast_failure, safe_decimal
+from stayflow.operators.relational import tasks_for
 from stayflow.sources.schemas import BOOKING_STATUSES
 
 COUNT_COLUMNS = ["rows", "null_booking_id", "null_listing_id", "bad_status", "bad_price", "repeated_booking_id"]
@@ -54,9 +55,14 @@ def start_streaming_booking_checks(bookings: DataFrame, state_root: str, trigger
 
 
 def counts_from_facts(facts: DataFrame) -> DataFrame:
-    """Counts per ingestion date from row facts."""
+    """Counts per ingestion date from row facts.
+
+    Ids are dealt to as many tasks as the facts need before they are compared, so no task holds more of
+    them as the table grows; an id delivered very often is held once for each date.
+    """
+    named = facts.where(F.col("booking_id").isNotNull()).select("booking_id", "ingestion_date")
     firsts = (
-        facts.where(F.col("booking_id").isNotNull())
+        named.repartition(tasks_for(facts), "booking_id").distinct()
         .groupBy("booking_id").agg(F.min("ingestion_date").alias("__first"))
         .groupBy(F.col("__first").alias("__d")).agg(F.count(F.lit(1)).alias("__firsts"))
     )
