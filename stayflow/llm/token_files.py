@@ -79,29 +79,34 @@ class WordEncoder:
 
     def _encode(self, text: str) -> bytes:
         words = text.encode().lower().split()  # the vocabulary has lower case only
-        found = list(map(self.known.get, words))
-        if None in found:
-            ids_of = self._encode_new({w for w, ids in zip(words, found) if ids is None})
-            found = [ids_of[w] if ids is None else ids for w, ids in zip(words, found)]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.known.update((w, ids) for w, ids in ids_of.items() if len(w) <= SHORT)
-        return b"".join(found)
-
-    def _encode_new(self, words: set[bytes]) -> dict[bytes, bytes]:
-        plain = {w for w in words if len(w) <= SHORT and PLAIN.fullmatch(w)}
-        ids_of = {w: b"".join(map(self._encode_part, PART.findall(w))) for w in plain}
-        others = list(words - plain)
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
-        return ids_of | {w: array("I", e.ids).tobytes() for w, e in zip(others, encoded)}
-
-    def _encode_part(self, part: bytes) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            if len(self.parts) > REMEMBERED:
-                self.parts.clear()
-            letters = part.decode("latin-1").translate(BYTE_LETTERS)
-            ids = self.parts[part] = array("I", [token.id for token in self.merge(letters)]).tobytes()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = set(words).difference(self.known)
+        if new:
+            self._learn(new)
+        ids = b"".join(map(self.known.__getitem__, words))
+        for word in [w for w in new if len(w) > SHORT]:
+            del self.known[word]
+        return ids
+
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
+        known, part_ids, others = self.known, self.parts.get, []
+        for word in words:
+            if len(word) <= SHORT and PLAIN.fullmatch(word):
+                known[word] = b"".join([part_ids(part) or self._merge_part(part) for part in PART.findall(word)])
+            else:
+                others.append(word)
+        if others:
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+            known.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, encoded))
+
+    def _merge_part(self, part: bytes) -> bytes:
+        letters = part.decode("latin-1")
+        if not part.isascii():
+            letters = letters.translate(BYTE_LETTERS)
+        ids = self.parts[part] = array("I", [token.id for token in self.merge(letters)]).tobytes()
         return ids
 
 

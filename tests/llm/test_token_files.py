@@ -53,6 +53,14 @@ def test_words_have_the_ids_of_the_tokenizer():
         assert np.frombuffer(encoder.encode(word), "<u4").tolist() == ids, word
 
 
+def test_plain_words_are_merged_without_the_whole_tokenizer():
+    encoder = token_files.WordEncoder(vocabulary())
+    text = "It's 42 made-up, naïve words: " + "x" * token_files.SHORT + " and It's"
+    ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.tokenizer = None
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
+
+
 def packed_rows(spark, rows):
     return spark.createDataFrame([(k, bytearray(np.array(v, "<u4").tobytes()) if v is not None else None) for k, v in rows], "doc_id long, ids binary")
 
